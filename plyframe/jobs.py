@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyframe import schemas as S
-from plyframe.plans import load_job, staging, warehouse
+from plyframe.plans import load_job, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
-from plyframe.sources.tables import read_table
+from plyframe.sources.tables import materialize, read_table
 from plyframe.session import run_folder
 
 WAREHOUSE_DB = "marts"
@@ -115,3 +115,191 @@ def win_with_less_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_move_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     return staging.last_move_piece_counts(last_move(spark, folder))
+
+
+# ---------------------------------------------------------------- quality checks
+
+
+def _staged_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return staging.stage_moves(_moves(spark, folder))
+
+
+def check_unique_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_unique_keys(_games(spark, folder), _moves(spark, folder))
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_not_null(_games(spark, folder), _moves(spark, folder))
+
+
+def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_accepted_values(_games(spark, folder), _moves(spark, folder))
+
+
+def check_chess_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_chess_rules(_staged_moves(spark, folder))
+
+
+def check_orphan_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_orphan_moves(_games(spark, folder), _moves(spark, folder))
+
+
+def check_equal_rowcount(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_equal_rowcount(last_move(spark, folder), staging.stage_games(_games(spark, folder)))
+
+
+def check_row_limit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_row_limit(_games(spark, folder), _moves(spark, folder))
+
+
+def check_capture_limit_total(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_capture_limit_total(_staged_moves(spark, folder))
+
+
+def check_capture_limit_per_player(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_capture_limit_per_player(_staged_moves(spark, folder))
+
+
+def check_castling_limit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_castling_limit(_staged_moves(spark, folder))
+
+
+def check_promotion_limit(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_promotion_limit(_staged_moves(spark, folder))
+
+
+def check_one_checkmate(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_one_checkmate(_staged_moves(spark, folder))
+
+
+def check_checkmate_is_last(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_checkmate_is_last(_staged_moves(spark, folder))
+
+
+def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """All 68 declared tests over the five staging models; the staged moves and the
+    repaired tables are written once and shared by every test."""
+    staged_games = staging.stage_games(_games(spark, folder))
+    staged_moves = materialize(_staged_moves(spark, folder), "suite-staged-moves")
+    g, m = warehouse.repair_and_write(_games(spark, folder), _moves(spark, folder))
+    return quality.quality_suite(
+        staged_games,
+        staged_moves,
+        staging.last_move(staging.stage_games(g.kept), staging.stage_moves(m.kept)),
+        staging.mirror_castling(m.kept),
+        staging.win_with_less_captures(g.kept, m.kept),
+    )
+
+
+# ---------------------------------------------------------------- warehouse reports
+
+
+def opening_length_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.opening_length_stats(*repaired_tables(spark, folder))
+
+
+def opening_results(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.opening_results(repaired_tables(spark, folder)[0])
+
+
+def event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.event_summary(*repaired_tables(spark, folder))
+
+
+def game_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.game_length_histogram(repaired_tables(spark, folder)[1])
+
+
+def castling_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.castling_stats(repaired_tables(spark, folder)[1])
+
+
+def checkmate_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.checkmate_pieces(repaired_tables(spark, folder)[1])
+
+
+def promotion_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.promotion_stats(repaired_tables(spark, folder)[1])
+
+
+def first_move_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.first_move_popularity(*repaired_tables(spark, folder))
+
+
+def termination_by_event(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.termination_by_event(repaired_tables(spark, folder)[0])
+
+
+def move_token_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.move_token_frequency(repaired_tables(spark, folder)[1])
+
+
+def piece_usage_by_ply(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.piece_usage_by_ply(repaired_tables(spark, folder)[1])
+
+
+# ---------------------------------------------------------------- raw export reports
+
+
+def unmapped_events(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.unmapped_events(_raw(spark, folder))
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.landing_audit(_raw(spark, folder))
+
+
+def player_repertoire(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.player_repertoire(_raw(spark, folder))
+
+
+def player_activity(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.player_activity(_raw(spark, folder))
+
+
+def win_rate_by_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.win_rate_by_rating_gap(_raw(spark, folder))
+
+
+def daily_games(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.daily_games(_raw(spark, folder))
+
+
+def opening_tree(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.opening_tree(_raw(spark, folder))
+
+
+def movetext_length_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.movetext_length_summary(_raw(spark, folder))
+
+
+def opening_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.opening_frequency(_raw(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.column_profile(_raw(spark, folder))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.preview_rows(_raw(spark, folder))
+
+
+def malformed_moves(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.malformed_moves(_moves(spark, folder))
+
+
+def move_parts(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.move_parts(_moves(spark, folder))
+
+
+def approx_distinct_players_daily(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.approx_distinct_players_daily(_raw(spark, folder))
+
+
+def approx_movetext_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.approx_movetext_quantiles(_raw(spark, folder))
+
+
+def approx_top_openings(spark: SparkSession, folder: str) -> DataFrame:
+    return raw_reports.approx_top_openings(_raw(spark, folder))

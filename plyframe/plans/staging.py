@@ -185,3 +185,9 @@ from caps c join repaired_games g on g.game_id = c.game_id
 where (g.result = '1-0' and c.white_captures < c.black_captures)
    or (g.result = '0-1' and c.black_captures < c.white_captures)
 """
+
+CHECK_EQUAL_ROWCOUNT_SQL = (
+    "with last_move as (" + LAST_MOVE_SQL.replace("with ", "select * from (with ", 1) + ")) "
+    "select (select count(*) from last_move) as last_move_rows, (select count(*) from chess_games) as games_rows, "
+    "(select count(*) from last_move) = (select count(*) from chess_games) as passed"
+)
