@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyframe import schemas as S
-from plyframe.plans import load_job, quality, raw_reports, reports, staging, warehouse
+from plyframe.plans import load_job, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
 from plyframe.sources.tables import materialize, read_table
 from plyframe.session import run_folder
@@ -303,3 +303,25 @@ def approx_movetext_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_openings(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.approx_top_openings(_raw(spark, folder))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def export_moves_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the moves table as a header CSV folder (move_id first) and read it back."""
+    path = f"{run_folder(spark, 'moves-export')}/chess_moves"
+    return publish.export_and_read_back(_moves(spark, folder), path, "move_id", S.CHESS_MOVES)
+
+
+def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Create or replace the five staging views over the warehouse tables in ``folder``."""
+    games = f"parquet.`{folder.rstrip('/')}/chess_games.parquet`"
+    moves = f"parquet.`{folder.rstrip('/')}/chess_moves.parquet`"
+    return publish.publish_staging_views(spark, games, moves)
+
+
+def upsert_landed_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the kept landed lines into a new landed-games table; returns its games."""
+    root = run_folder(spark, "landed-games")
+    return publish.merge_landed_lines(spark, root, publish.kept_landed_lines(_raw(spark, folder)))
