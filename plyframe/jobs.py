@@ -14,6 +14,7 @@ from plyframe.plans import load_job, publish, quality, raw_reports, reports, sta
 from plyframe.sources import catalog, csv_io
 from plyframe.sources.tables import materialize, read_table
 from plyframe.session import run_folder
+from plyframe.streaming import landing
 
 WAREHOUSE_DB = "marts"
 
@@ -325,3 +326,49 @@ def upsert_landed_games(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the kept landed lines into a new landed-games table; returns its games."""
     root = run_folder(spark, "landed-games")
     return publish.merge_landed_lines(spark, root, publish.kept_landed_lines(_raw(spark, folder)))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_stream(spark, f"{folder.rstrip('/')}/game_records*.parquet")
+
+
+def _run_to_table(spark: SparkSession, name: str, start) -> str:
+    target = landing.StreamTarget.under(run_folder(spark, name))
+    landing.run(start(target))
+    return target.output
+
+
+def stream_load_games(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run_to_table(spark, "stream-load-games", lambda t: landing.start_load_games(_landing(spark, folder), t))
+    return spark.read.parquet(out)
+
+
+def stream_load_moves(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run_to_table(spark, "stream-load-moves", lambda t: landing.start_load_moves(_landing(spark, folder), t))
+    return spark.read.parquet(out)
+
+
+def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected lines go to a quarantine table; the per-file, per-rule counts are returned."""
+    _run_to_table(spark, "stream-quarantine", lambda t: landing.start_quarantine(_landing(spark, folder), t))
+    out = _run_to_table(spark, "stream-rejects", lambda t: landing.start_reject_counts(_landing(spark, folder), t))
+    return spark.read.parquet(out)
+
+
+def stream_opening_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run_to_table(spark, "stream-openings", lambda t: landing.start_opening_counts(_landing(spark, folder), t))
+    return spark.read.parquet(out)
+
+
+def stream_games_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run_to_table(spark, "stream-hourly", lambda t: landing.start_games_per_hour(_landing(spark, folder), t))
+    return spark.read.parquet(out)
+
+
+def stream_player_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    out = _run_to_table(spark, "stream-starts", lambda t: landing.start_player_starts(_landing(spark, folder), t))
+    starts = spark.read.parquet(out).dropDuplicates(["game_key", "player"])
+    return landing.player_sessions(starts)
