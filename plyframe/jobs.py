@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyframe import schemas as S
-from plyframe.plans import load_job, publish, quality, raw_reports, reports, staging, warehouse
+from plyframe.plans import load_job, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
 from plyframe.sources.tables import materialize, read_table
 from plyframe.session import run_folder
@@ -372,3 +372,18 @@ def stream_player_sessions(spark: SparkSession, folder: str) -> DataFrame:
     out = _run_to_table(spark, "stream-starts", lambda t: landing.start_player_starts(_landing(spark, folder), t))
     starts = spark.read.parquet(out).dropDuplicates(["game_key", "player"])
     return landing.player_sessions(starts)
+
+
+# ---------------------------------------------------------------- players
+
+
+def player_components(spark: SparkSession, folder: str) -> DataFrame:
+    return players.player_components(_raw(spark, folder))
+
+
+def player_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return players.player_strength_fit(_raw(spark, folder))
+
+
+def result_predictor(spark: SparkSession, folder: str) -> DataFrame:
+    return players.result_predictor(_raw(spark, folder))
