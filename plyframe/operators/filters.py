@@ -43,8 +43,9 @@ def keeps_result(rules: LoadRules, result: str = "Result", termination: str = "T
 
 
 def keeps_long_enough(rules: LoadRules, an: str = "AN") -> Column:
-    """Rule 2: movetext longer than the minimum; NULL movetext is dropped."""
-    return F.coalesce(F.length(an) > rules.min_length_exclusive, F.lit(False))
+    """Rule 2: movetext longer than the minimum; NULL movetext is dropped (stated as a
+    not-null test so the scan can skip NULL movetext)."""
+    return F.col(an).isNotNull() & (F.length(an) > rules.min_length_exclusive)
 
 
 def keeps_unannotated(rules: LoadRules, an: str = "AN") -> Column:
