@@ -3,6 +3,7 @@ restart from the checkpoint neither loses nor repeats lines."""
 
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ def test_batches_and_restart(spark, landed_files, starter, key):
     root, _ = landed_files
     whole = landing.StreamTarget.under(tempfile.mkdtemp(prefix="s-whole-"))
     _run(spark, starter, f"{root}/batch*/*.parquet", whole)
-    expected = sorted(tuple(r) for r in spark.read.parquet(whole.output).collect())
+    expected = Counter(tuple(r) for r in spark.read.parquet(whole.output).collect())
 
     # The same files one per micro-batch, with a stop and a restart half way.
     staged = tempfile.mkdtemp(prefix="s-src-")
@@ -58,7 +59,7 @@ def test_batches_and_restart(spark, landed_files, starter, key):
         os.symlink(f"{root}/batch{i}", f"{staged}/in/batch{i}")
         if i in (1, 3):
             _run(spark, starter, f"{staged}/in/batch*/*.parquet", target, per_trigger=1)
-    got = sorted(tuple(r) for r in spark.read.parquet(target.output).collect())
+    got = Counter(tuple(r) for r in spark.read.parquet(target.output).collect())
     assert got == expected
     df = spark.read.parquet(target.output)
     assert df.count() == df.select(*key).distinct().count()
