@@ -349,7 +349,7 @@ def quality_suite(
     return report.withColumn("status", status).select(*SUITE_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) of the stand-alone checks.
+# SQL statement of the result, used by the tests (DuckDB dialect) of the stand-alone checks.
 _STAGED = """
 with staged as (
     select move_id, game_id, move_num, player,

@@ -197,7 +197,7 @@ def approx_top_openings(raw: DataFrame, min_share: float = 0.02) -> DataFrame:
     return hh.select(F.col("Opening").alias("opening"), F.col("count").cast("double").alias("games_estimate"))
 
 
-# Reference SQL (DuckDB dialect) over the raw export and the stored moves.
+# SQL statement of the result, used by the tests (DuckDB dialect) over the raw export and the stored moves.
 _EVENT_KEYS = (
     "' Classical ', 'Classical ', ' Classical tournament ', ' Correspondence ', ' Blitz ', 'Blitz ', "
     "' Blitz tournament ', 'Blitz tournament ', ' Bullet ', 'Bullet ', ' Bullet tournament '"

@@ -124,7 +124,7 @@ def piece_usage_by_ply(moves: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("plies") / F.sum("plies").over(per_ply))
 
 
-# Reference SQL (DuckDB dialect) over the repaired tables.
+# SQL statement of the result, used by the tests (DuckDB dialect) over the repaired tables.
 _R = REPAIRED_TABLES_CTES
 _LENGTHS = ", lengths as (select game_id, max(move_num) as length from repaired_moves group by game_id)\n"
 

@@ -124,7 +124,7 @@ def last_move_piece_counts(last: DataFrame) -> DataFrame:
     return last.groupBy("piece_name").agg(F.count(F.lit(1)).alias("games"))
 
 
-# Reference SQL (DuckDB dialect) of the staging models and sequence questions.
+# SQL statement of the result, used by the tests (DuckDB dialect) of the staging models and sequence questions.
 STAGE_GAMES_SQL = "select game_id, event, result, utcdate, opening, termination, tournament from chess_games"
 
 

@@ -73,7 +73,7 @@ def repair_and_write(games: DataFrame, moves: DataFrame | None = None) -> tuple[
     return Repaired(g_kept, g_quar), m
 
 
-# Reference SQL (DuckDB dialect) of the repaired tables, as CTEs ``repaired_games`` and
+# SQL statement of the result, used by the tests (DuckDB dialect) of the repaired tables, as CTEs ``repaired_games`` and
 # ``repaired_moves`` that other reports build on.
 REPAIRED_TABLES_CTES = """
 with distinct_games as (

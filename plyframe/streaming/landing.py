@@ -207,7 +207,7 @@ def run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-# Reference SQL (DuckDB dialect) of the final tables of the streaming jobs.
+# SQL statement of the result, used by the tests (DuckDB dialect) of the final tables of the streaming jobs.
 _KEPT_LINES = """
 with lines as (
     select * from (
