@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from plyframe.llm import quality_rules, token_counts
+from plyframe.llm import bpe_transducer, language_id, quality_rules, simhash_tiles, token_counts
 from plyframe.sources.tables import read_table
 
 
@@ -22,3 +23,27 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Rule measurements and the current policy's verdict on every document."""
     return quality_rules.apply_rules(read_table(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it belongs to."""
+    return simhash_tiles.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every document's token ids, and digest of the text they decode to."""
+    vocabulary = tokenizer_file("byte_bpe_50k.json")
+    encoded = bpe_transducer.encode(read_table(spark, folder, "documents"), vocabulary)
+    return bpe_transducer.decode(encoded, vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document by a model that has not seen the held-out third."""
+    docs = read_table(spark, folder, "documents")
+    model = language_id.train(docs.where(~language_id.held_out()))
+    return language_id.identify(docs, model).select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score")
