@@ -1,11 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every vertex starts with its own id as label;
-each round a vertex takes the smallest label among itself and its neighbours, then the
-label of its label. Rounds repeat until no label changes; each round's labels are
-written under the checkpoint root, so the plan never grows and lost executors only
-repeat one round. Aggregates are partial/final, so a vertex with very many edges is
-combined map-side.
+Edges are rewritten round by round until every component is a star around its smallest vertex:
+each vertex links its larger neighbours to the smallest vertex it knows, then its smaller ones.
+The number of rounds grows with the logarithm of the graph's size, not with its diameter. Every
+round is written under the checkpoint root, so the plan never grows and a lost executor only
+repeats one round; a round's files go once the next one is written. Minima are partial/final
+aggregates and the joins are plain equi-joins that adaptive execution splits, so a vertex with very
+many edges does not end up in one task.
 """
 
 from __future__ import annotations
@@ -13,36 +14,39 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.sources.tables import materialize
+from plyframe.sources.tables import materialize, release
 
 
-def undirected_edges(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Distinct (src, dst) pairs in both directions."""
-    e = edges.select(F.col(a).alias("src"), F.col(b).alias("dst"))
-    return e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+def link_larger(edges: DataFrame) -> DataFrame:
+    """Link the larger neighbours of every vertex to the smallest vertex among it and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("low"))
+    return both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+
+
+def link_smaller(edges: DataFrame) -> DataFrame:
+    """Link every vertex and its smaller neighbours to the smallest of them."""
+    low = edges.groupBy("u").agg(F.min("v").alias("low"))
+    rest = edges.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+    return rest.unionByName(low.withColumnRenamed("low", "v")).distinct()
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """(vertex, component) where component is the smallest vertex id reachable."""
-    e = materialize(undirected_edges(edges, a, b), "graph-edges")
-    labels = materialize(
-        e.groupBy(F.col("src").alias("v")).agg(F.least(F.col("src"), F.min("dst")).alias("label")), "graph-labels"
-    )
+    given = materialize(edges.select(F.col(a).alias("a"), F.col(b).alias("b")), "graph-edges")
+    vertices = given.select(F.explode(F.array("a", "b")).alias("vertex")).distinct()
+    links = given.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
+    state = None
     while True:
-        spread = (
-            e.join(labels.withColumnRenamed("v", "src"), "src")
-            .groupBy(F.col("dst").alias("v"))
-            .agg(F.min("label").alias("nl"))
-        )
-        step = labels.join(spread, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        jumped = (
-            step.alias("s")
-            .join(step.alias("p"), F.col("s.label") == F.col("p.v"), "left")
-            .select(F.col("s.v").alias("v"), F.least(F.col("s.label"), F.coalesce(F.col("p.label"), F.col("s.label"))).alias("label"))
-        )
-        new_labels = materialize(jumped, "graph-labels")
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        done = changed.isEmpty()
-        labels = new_labels
-        if done:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        larger = materialize(link_larger(links), "graph-round")
+        smaller = materialize(link_smaller(larger), "graph-round")
+        before, state = state, smaller.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
+        release(larger)
+        if before is not None:
+            release(links)
+        links = smaller
+        if state == before:
+            break
+    return vertices.join(links, F.col("vertex") == F.col("u"), "left").select(
+        "vertex", F.coalesce("v", "vertex").alias("component")
+    )

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame, SparkSession
 
 from plyframe.session import run_folder
 
+# Folders of the intermediate results that this process has written and not yet removed.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -24,4 +29,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = run_folder(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _written[out] = path
+    return out
+
+
+def release(df: DataFrame) -> None:
+    """Remove the files behind a result of ``materialize`` that no plan will read again."""
+    path = _written.pop(df)
+    spark = df.sparkSession
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
