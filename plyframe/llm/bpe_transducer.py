@@ -17,6 +17,7 @@ import os
 import re
 import tempfile
 import uuid
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -41,7 +42,8 @@ BLANK_START = re.compile(f"[{BLANK}]")
 # A word belongs to the lexicon if it makes up this share of all words: at most 500,000 do.
 MIN_SHARE = 2e-6
 LONGEST_WORD = 48
-CACHED_WORDS = 400_000
+COUNTED_WORDS = 400_000
+CACHED_PIECES = 400_000
 SLICE_CHARS = 2_000_000
 
 
@@ -60,12 +62,14 @@ class Vocabulary:
         ids, letters = file["model"]["vocab"], byte_letters()
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
         self.byte_ids = [0] * 256
+        self.pieces: dict[str, array] = {}
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
+        # Pair of ids -> rank and merged id, each packed into one number.
         self.merges = {}
         for rank, merge in enumerate(file["model"]["merges"]):
             a, b = merge.split(" ") if isinstance(merge, str) else merge
-            self.merges[ids[a], ids[b]] = rank, ids[a + b]
+            self.merges[ids[a] << 20 | ids[b]] = rank << 20 | ids[a + b]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
         self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
@@ -74,27 +78,41 @@ class Vocabulary:
         """The ids of one piece: the pair of lowest rank merges first, the leftmost among equals."""
         symbols = [self.byte_ids[b] for b in piece.encode()]
         size, find = len(symbols), self.merges.get
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        heap = [(*m, i) for i in range(size - 1) if (m := find((symbols[i], symbols[i + 1])))]
+        # A heap entry is the merge and, in the low 32 bits, the position of its left symbol.
+        heap = []
+        for i in range(size - 1):
+            if merge := find(symbols[i] << 20 | symbols[i + 1]):
+                heap.append(merge << 32 | i)
         heapq.heapify(heap)
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
         while heap:
-            rank, merged, left = heapq.heappop(heap)
+            entry = heapq.heappop(heap)
+            left = entry & 0xFFFFFFFF
             right = after[left]
-            if right >= size or find((symbols[left], symbols[right])) != (rank, merged):
+            if right >= size or symbols[left] < 0 or find(symbols[left] << 20 | symbols[right]) != entry >> 32:
                 continue
+            merged = entry >> 32 & 0xFFFFF
             symbols[left], symbols[right] = merged, -1
             after[left] = following = after[right]
             if following < size:
                 before[following] = left
-                if m := find((merged, symbols[following])):
-                    heapq.heappush(heap, (*m, left))
-            if (previous := before[left]) >= 0 and (m := find((symbols[previous], merged))):
-                heapq.heappush(heap, (*m, previous))
+                if merge := find(merged << 20 | symbols[following]):
+                    heapq.heappush(heap, merge << 32 | left)
+            previous = before[left]
+            if previous >= 0 and (merge := find(symbols[previous] << 20 | merged)):
+                heapq.heappush(heap, merge << 32 | previous)
         return [s for s in symbols if s >= 0]
 
     def encode(self, text: str) -> list[int]:
         """The ids of a text without special tokens."""
-        return list(chain.from_iterable(map(self.merge, PIECES.findall(text))))
+        out: list[int] = []
+        for piece in PIECES.findall(text):
+            if (ids := self.pieces.get(piece)) is None:
+                ids = array("i", self.merge(piece))
+                if len(self.pieces) < CACHED_PIECES and len(piece) <= LONGEST_WORD:
+                    self.pieces[piece] = ids
+            out.extend(ids)
+        return out
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -196,7 +214,7 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text in batch.column(0):
             seen.update(text.as_py().split(" ")[1:])
-            if len(seen) > CACHED_WORDS:
+            if len(seen) > COUNTED_WORDS:
                 yield flush()
     yield flush()
 
@@ -221,23 +239,25 @@ def build_lexicon(docs: DataFrame, vocabulary_file: str, text_col: str = "text")
 
 
 class Encoder:
-    """Encodes texts; remembers the ids of words, as bytes of 32-bit numbers, while it lives."""
+    """Encodes texts to 32-bit ids in bytes; remembers the words of the lexicon that it has met."""
 
     def __init__(self, merger: Vocabulary, lexicon: Lexicon):
         self.merger, self.lexicon = merger, lexicon
-        self.known: dict[str, bytes] = {}
+        self.frequent: dict[str, bytes] = {}
 
-    def learn(self, words: set[str]) -> None:
-        """Get the ids of words from the lexicon, and of the others by merging."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(words - self.known.keys())
+    def word_ids(self, words: set[str]) -> dict[str, bytes]:
+        """The ids of words: from the lexicon, or by merging those that it lacks."""
+        new = list(words - self.frequent.keys())
+        rare = {}
         for word, place in zip(new, self.lexicon.find([w.encode() for w in new]).tolist()):
-            ids = self.lexicon.word_ids(place) if place >= 0 else self.merger.encode(f" {word}")
-            self.known[word] = np.asarray(ids, np.int32).tobytes()
+            if place >= 0:
+                self.frequent[word] = self.lexicon.word_ids(place).astype(np.int32).tobytes()
+            else:
+                rare[word] = self.plain(f" {word}")
+        return self.frequent | rare
 
     def plain(self, text: str) -> bytes:
-        return np.array(self.merger.encode(text), np.int32).tobytes()
+        return array("i", self.merger.encode(text)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Words are looked up one by one unless blanks follow each other
@@ -248,11 +268,11 @@ class Encoder:
             words = text.split(" ")
             whole = any(not w or BLANK_START.match(w) for w in words[1:]) or (special and special.search(text))
             split.append(None if whole else words)
-        self.learn({w for words in split if words for w in words[1:]})
+        known = self.word_ids({w for words in split if words for w in words[1:]})
         out = []
         for text, words in zip(texts, split):
             if words:
-                out.append(self.plain(words[0]) + b"".join(map(self.known.__getitem__, words[1:])))
+                out.append(self.plain(words[0]) + b"".join(map(known.__getitem__, words[1:])))
             else:
                 ids = self.merger.special
                 parts = special.split(text) if special else [text]
@@ -277,8 +297,13 @@ def slices(texts: pa.Array) -> Iterator[list[str]]:
     yield run
 
 
-def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids) of every document. A null or empty text has no ids; equal texts have equal ids."""
+def encode(
+    docs: DataFrame, vocabulary_file: str, decoded: bool = False, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """(doc_id, ids) of every document; with ``decoded`` also the ``text`` that its ids stand for.
+
+    A null or empty text has no ids; equal texts have equal ids; an empty table gives none.
+    """
     with open(vocabulary_file, encoding="utf-8") as f:
         content = docs.sparkSession.sparkContext.broadcast(f.read())
     lexicon = build_lexicon(docs, vocabulary_file, text_col)
@@ -291,24 +316,25 @@ def encode(docs: DataFrame, vocabulary_file: str, id_col: str = "doc_id", text_c
                 ids = words.encode(texts)
                 offsets = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(texts)), pa.ListArray.from_arrays(offsets, values)], names=["doc_id", "ids"]
-                )
+                columns = {"doc_id": batch.column(0).slice(done, len(texts)), "ids": pa.ListArray.from_arrays(offsets, values)}
+                if decoded:
+                    columns["text"] = pa.array([words.merger.decode(array("i", x)) for x in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
                 done += len(texts)
 
     picked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    return picked.mapInArrow(run, "doc_id long, ids array<int>")
+    return picked.mapInArrow(run, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
-    """(doc_id, ids, text) of every row of ``encoded``; special tokens appear as their strings."""
+    """(doc_id, text) of every row of (doc_id, ids); special tokens appear as their strings."""
     with open(vocabulary_file, encoding="utf-8") as f:
         content = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = vocabulary(content.value)
         for batch in batches:
-            texts = [words.decode(ids.values.to_numpy(zero_copy_only=False).tolist()) for ids in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
+            texts = [words.decode(ids.as_py() or []) for ids in batch.column(1)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "text": pa.array(texts, pa.string())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, text string")

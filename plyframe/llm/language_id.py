@@ -11,31 +11,34 @@ a language and n-gram length) however large the corpus is; that is what the task
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import char_range, map_texts
+from plyframe.llm.text import char_range, map_rows
 from plyframe.sources.tables import materialize, release
 
 WORDS = re.compile(f"[{char_range('L')}]+")
 LONGEST_GRAM = 4
 MIN_SHARE = 1e-5
 UNDETERMINED = "und"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 600_000
 
 COUNTS = "lang string, size int, entry string, n long"
 
 
-def grams(word: str, size: int) -> Iterator[str]:
+def grams(word: str, size: int) -> list[str]:
     """The character n-grams of a word with its edges marked; a single character has no edges."""
     marked = f" {word} " if size > 1 else word
-    return (marked[i : i + size] for i in range(len(marked) - size + 1))
+    return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
 def as_batch(counts: dict[tuple, int]) -> pa.RecordBatch:
@@ -70,16 +73,22 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Character n-grams by language and length, each word counting as often as it occurs."""
-    seen: Counter = Counter()
+    seen: dict[tuple[str, int], dict[str, int]] = defaultdict(lambda: defaultdict(int))
+
+    def flush() -> pa.RecordBatch:
+        out = as_batch({(*key, gram): n for key, counts in seen.items() for gram, n in counts.items()})
+        seen.clear()
+        return out
+
     for batch in batches:
         for lang, word, n in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
             for size in range(1, LONGEST_GRAM + 1):
+                counts = seen[lang, size]
                 for gram in grams(word, size):
-                    seen[lang, size, gram] += n
-        if len(seen) > CACHED_WORDS:
-            yield as_batch(seen)
-            seen.clear()
-    yield as_batch(seen)
+                    counts[gram] += n
+        if sum(map(len, seen.values())) > CACHED_WORDS:
+            yield flush()
+    yield flush()
 
 
 def frequent(counts: DataFrame) -> DataFrame:
@@ -94,25 +103,24 @@ class LanguageModel:
     def __init__(self, entries: list[tuple[str, int, str, int, int]]):
         self.languages = sorted({lang for lang, *_ in entries})
         column = {lang: i for i, lang in enumerate(self.languages)}
-        shares: dict[int, dict[str, np.ndarray]] = defaultdict(dict)
+        shares: dict[int, dict[str, list[float]]] = defaultdict(dict)
         for lang, size, entry, n, total in entries:
-            if entry not in shares[size]:
-                shares[size][entry] = np.full(len(column), MIN_SHARE / 10)
-            shares[size][entry][column[lang]] = n / total
-        self.tables = {size: {e: np.log(s) for e, s in table.items()} for size, table in shares.items()}
+            shares[size].setdefault(entry, [math.log(MIN_SHARE / 10)] * len(column))[column[lang]] = math.log(n / total)
+        self.tables = shares
         self.rows: dict[str, int] = {}
         self.scores = np.zeros((1024, len(column)))
 
-    def word_score(self, word: str) -> np.ndarray:
-        if (known := self.tables[0].get(word)) is not None:
+    def word_score(self, word: str) -> list[float]:
+        if known := self.tables[0].get(word):
             return known
         for size in range(LONGEST_GRAM, 0, -1):
-            table = self.tables.get(size, {})
+            table = self.tables[size]
             if found := [table[g] for g in grams(word, size) if g in table]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return [sum(scores) / len(found) for scores in zip(*found)]
+        return [0.0] * len(self.languages)
 
-    def add(self, word: str) -> int:
+    def row(self, word: str) -> int:
+        """Where the word's scores are kept from now on."""
         row = self.rows[word] = len(self.rows)
         if row == len(self.scores):
             self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
@@ -123,16 +131,28 @@ class LanguageModel:
         words = WORDS.findall(text.lower()) if text else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
-        if len(self.rows) > CACHED_WORDS:
-            self.rows.clear()
-        known = self.rows.get
-        rows = [r if (r := known(w)) is not None else self.add(w) for w in words]
-        total = self.scores[rows].sum(axis=0)
+        rows = list(map(self.rows.get, words))
+        others = [w for w, r in zip(words, rows) if r is None] if None in rows else []
+        total = np.zeros(len(self.languages))
+        if others:
+            rows = [r for r in rows if r is not None]
+            for word, n in Counter(others).items():
+                if len(self.rows) < CACHED_WORDS:
+                    rows.extend([self.row(word)] * n)
+                else:
+                    total += np.multiply(self.word_score(word), n)
+        total += self.scores[rows].sum(axis=0)
         chances = np.exp(total - total.max())
         best = int(chances.argmax())
         return self.languages[best], float(chances[best] / chances.sum())
 
 
+@lru_cache(maxsize=2)
+def model_in(shared: Broadcast) -> LanguageModel:
+    """The model, with the words that it has scored, kept as long as the Python process."""
+    return LanguageModel(shared.value)
+
+
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[tuple]:
     """The entries of a ``LanguageModel`` from documents whose language is known.
 
@@ -150,8 +170,9 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     return entries
 
 
-def identify(docs: DataFrame, entries: list[tuple], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, lang_pred, score) of every document, from its text alone.
+def identify(docs: DataFrame, entries: list[tuple], passed: list[str] | None = None, text_col: str = "text") -> DataFrame:
+    """(doc_id, lang_pred, score) of every document, from its text alone; ``passed`` names other
+    columns to return in place of doc_id.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under an empty
     model. Among equal scores the first language in alphabetical order wins.
@@ -159,10 +180,9 @@ def identify(docs: DataFrame, entries: list[tuple], id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(entries)
 
     def rows():
-        model = LanguageModel(shared.value)
-        return lambda _, text: model.predict(text)
+        return model_in(shared).predict
 
-    return map_texts(docs, "doc_id long, lang_pred string, score double", rows, id_col, text_col)
+    return map_rows(docs, [text_col], "lang_pred string, score double", rows, passed or ["doc_id"])
 
 
 def held_out(id_col: str = "doc_id") -> Column:

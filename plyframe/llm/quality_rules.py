@@ -85,7 +85,7 @@ def rule_ledger(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     A null or empty text has no words and fails ``few_words`` alone. Equal rows give equal entries.
     """
-    measured = map_texts(docs, f"doc_id long, {MEASURES}", lambda: lambda _, text: measure(text), id_col, text_col)
+    measured = map_texts(docs, MEASURES, lambda: measure, id_col, text_col)
     bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     failures = bits[0]
     for bit in bits[1:]:

@@ -7,8 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plyframe.llm import bpe_transducer, language_id, quality_rules, simhash_tiles, token_counts
-from plyframe.sources.tables import read_table
+from plyframe.llm import (
+    balanced_shards,
+    bpe_transducer,
+    language_id,
+    pseudo_likelihood,
+    quality_rules,
+    simhash_tiles,
+    source_mixing,
+    substring_dedup,
+    token_counts,
+    vector_search,
+)
+from plyframe.sources.tables import materialize, read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -32,9 +43,8 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text they decode to."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    encoded = bpe_transducer.encode(read_table(spark, folder, "documents"), vocabulary)
-    return bpe_transducer.decode(encoded, vocabulary).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe_transducer.encode(docs, tokenizer_file("byte_bpe_50k.json"), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
@@ -47,3 +57,50 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = language_id.train(docs.where(~language_id.held_out()))
     return language_id.identify(docs, model).select("doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each document's words are predicted by a network that has learned from all of them."""
+    docs = read_table(spark, folder, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 40 shards whose counts are at most one apart, equal texts together."""
+    docs = read_table(spark, folder, "documents")
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    marked = docs.select(
+        "doc_id",
+        (F.octet_length(content) + 16).cast("long").alias("size"),
+        F.crc32(content).alias("text_crc32"),
+        F.sha2(content, 256).alias("text_sha256"),
+    )
+    marked = materialize(marked, "shards-texts")
+    return balanced_shards.assign_shards(marked, F.col("text_sha256"), shards=40).join(marked, "doc_id").select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return vector_search.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents in the order of a mixed stream in which no source is read more than four times."""
+    docs = read_table(spark, folder, "documents")
+    plan = source_mixing.plan_mix(docs, source_mixing.word_count(), repeat_limit=4)
+    return source_mixing.mix_sources(docs.select("doc_id", "source"), plan)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Words removed from every document because their passage stands elsewhere too, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    kept = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))

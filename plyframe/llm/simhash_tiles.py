@@ -58,9 +58,7 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, simhash) of every document."""
-    return map_texts(
-        docs, "doc_id long, simhash long", lambda: lambda _, text: (fingerprint(text, shingle_words),), id_col, text_col
-    )
+    return map_texts(docs, "simhash long", lambda: lambda text: (fingerprint(text, shingle_words),), id_col, text_col)
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray | None, radius: int) -> Iterator[tuple[int, int]]:

@@ -11,6 +11,8 @@ from functools import cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 @cache
 def char_range(*kinds: str) -> str:
@@ -27,33 +29,32 @@ def char_range(*kinds: str) -> str:
     return "".join(ranges)
 
 
-def map_texts(
-    docs: DataFrame,
-    schema: str,
-    rows: Callable[[], Callable[[int, str | None], tuple]],
-    id_col: str = "doc_id",
-    text_col: str = "text",
+def map_rows(
+    frame: DataFrame, inputs: list[str], schema: str, rows: Callable[[], Callable[..., tuple]], passed: list[str]
 ) -> DataFrame:
-    """One output row per document, made by a per-document function inside Arrow batches.
+    """The columns ``passed`` and those of ``schema``, made by a function of the ``inputs`` of one row.
 
-    ``rows`` is called once per task and returns the function, so that caches live as long
-    as the task. Only the id and the text are read; other columns may have any name.
+    ``rows`` is called once per task and returns the function, so that caches live as long as the
+    task. A new column takes the place of a passed one of the same name.
     """
-    picked = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    new = StructType.fromDDL(schema)
+    kept = [c for c in passed if c not in new.names]
+    types = list(to_arrow_schema(new).types)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = rows()
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1)
-            out = [(i.as_py(), *row(i.as_py(), t.as_py())) for i, t in zip(ids, texts)]
-            columns = list(zip(*out)) if out else [[] for _ in arrow]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow
-            )
-
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import StructType
-
-    kind = StructType.fromDDL(schema)
-    arrow = to_arrow_schema(kind)
-    return picked.mapInArrow(run, kind)
+            out = [row(*(x.as_py() for x in values)) for values in zip(*(batch.column(c) for c in inputs))]
+            made = [pa.array([x[i] for x in out], kind) for i, kind in enumerate(types)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *made], names=[*kept, *new.names])
+
+    picked = frame.select(*dict.fromkeys([*inputs, *kept]))
+    return picked.mapInArrow(run, StructType([*(frame.schema[c] for c in kept), *new.fields]))
+
+
+def map_texts(
+    docs: DataFrame, schema: str, rows: Callable[[], Callable[[str | None], tuple]], id_col: str, text_col: str
+) -> DataFrame:
+    """``doc_id`` and the columns of ``schema``, made from the text of each document."""
+    picked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return map_rows(picked, ["text"], schema, rows, ["doc_id"])

@@ -142,10 +142,10 @@ def count_tokens(
     def rows():
         merger = pair_merger(model)
 
-        def row(_, text):
+        def row(text):
             return len(text.encode()) if text else 0, merger.count(text)
 
         return row
 
-    counted = map_texts(docs, "doc_id long, n_bytes long, n_tokens long", rows, id_col, text_col)
+    counted = map_texts(docs, "n_bytes long, n_tokens long", rows, id_col, text_col)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
