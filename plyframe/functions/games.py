@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plyframe import schemas as S
 
 DATE_FORMAT = "yyyy.MM.dd"
-EVENT_TIME_FORMAT = "yyyy.MM.dd HH:mm:ss"
+EVENT_TIME_FORMAT = "yyyy.MM.dd HH:mm:ss XXX"
 
 
 def _col(c: Column | str) -> Column:
@@ -40,7 +40,8 @@ def parse_date(text: Column | str) -> Column:
 
 
 def event_time(date_text: Column | str, time_text: Column | str) -> Column:
-    """Start timestamp (UTC) from the date and time text; NULL when it does not parse."""
+    """Start timestamp from the date and time text, which are in UTC whatever the session's zone;
+    NULL when it does not parse."""
     return F.try_to_timestamp(
-        F.concat_ws(" ", _col(date_text), _col(time_text)), F.lit(EVENT_TIME_FORMAT)
+        F.concat_ws(" ", _col(date_text), _col(time_text), F.lit("Z")), F.lit(EVENT_TIME_FORMAT)
     )

@@ -17,10 +17,10 @@ MOVETEXT_NOISE = r"[0-9]+\. | 1-0| 0-1| 1/2-1/2| \*"
 
 # A well-formed move: optional piece, optional disambiguation, optional capture, target
 # square, optional promotion; or castling; then an optional check or mate mark.
-VALID_MOVE = r"^(?:[KQRBN]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?|O-O(?:-O)?)[+#]?$"
+VALID_MOVE = r"^(?:[KQRBN]?[a-h]?[1-8]?x?[a-h][1-8](?:=[QRBN])?|O-O(?:-O)?)[+#]?\z"
 
 # The parts of a non-castling move: piece, capture, promotion, check or mate.
-MOVE_PARTS = r"^([KQRBN]?)[a-h]?[1-8]?([a-h]?x)?[a-h][1-8](=[QRBN])?([+#])?$"
+MOVE_PARTS = r"^([KQRBN]?)[a-h]?[1-8]?([a-h]?x)?[a-h][1-8](=[QRBN])?([+#])?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plyframe import schemas as S
 from plyframe.plans import load_job, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
-from plyframe.sources.tables import materialize, read_table
+from plyframe.sources.tables import materialize, read_table, table_path
 from plyframe.session import run_folder
 from plyframe.streaming import landing
 
@@ -20,7 +20,8 @@ WAREHOUSE_DB = "marts"
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "game_records")
+    """The raw export with its declared types; files may store ``ingested_at`` without a zone."""
+    return spark.read.schema(S.GAME_RECORDS).parquet(table_path(folder, "game_records"))
 
 
 def _games(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,11 +82,14 @@ def dedupe_warehouse_moves(spark: SparkSession, folder: str) -> DataFrame:
     return moves.kept
 
 
+def repaired_games(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.repair_games(_games(spark, folder)).kept
+
+
 def repaired_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Repaired games and moves as lazy plans (no quarantine written)."""
-    g = warehouse.repair_games(_games(spark, folder)).kept
-    m = warehouse.repair_moves(_moves(spark, folder), g).kept
-    return g, m
+    """Repaired games and moves, without writing the quarantined rows."""
+    g = repaired_games(spark, folder)
+    return g, warehouse.repair_moves(_moves(spark, folder), g).kept
 
 
 # ---------------------------------------------------------------- staging models
@@ -200,7 +204,7 @@ def opening_length_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def opening_results(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.opening_results(repaired_tables(spark, folder)[0])
+    return reports.opening_results(repaired_games(spark, folder))
 
 
 def event_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,7 +232,7 @@ def first_move_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def termination_by_event(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.termination_by_event(repaired_tables(spark, folder)[0])
+    return reports.termination_by_event(repaired_games(spark, folder))
 
 
 def move_token_frequency(spark: SparkSession, folder: str) -> DataFrame:

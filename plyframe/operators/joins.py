@@ -11,6 +11,12 @@ from plyframe.sources.tables import materialize
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def small_side(small: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS, purpose: str = "small-side") -> DataFrame:
+    """``small`` written once and counted, with a broadcast hint if it has few enough rows."""
+    small = materialize(small, purpose)
+    return F.broadcast(small) if small.count() <= max_broadcast_rows else small
+
+
 def join_small(
     big: DataFrame,
     small: DataFrame,
@@ -21,12 +27,8 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with a side expected to be small.
 
-    The small side is written once and counted. Up to ``max_broadcast_rows`` it is
-    broadcast, so the big side is never shuffled by the join key (hot keys cannot pile
-    up in one task). Beyond the bound it is an ordinary shuffle join, where adaptive
-    execution splits skewed partitions.
+    Up to ``max_broadcast_rows`` it is broadcast, so the big side is never shuffled by the
+    join key (hot keys cannot pile up in one task). Beyond the bound it is an ordinary
+    shuffle join, where adaptive execution splits skewed partitions.
     """
-    small = materialize(small, purpose)
-    if small.count() <= max_broadcast_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+    return big.join(small_side(small, max_broadcast_rows, purpose), on, how)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from plyframe import schemas as S
 from plyframe.operators.dedupe import conflicting_keys, split_conflicts
-from plyframe.operators.joins import join_small
+from plyframe.operators.joins import small_side
 from plyframe.sources.tables import materialize
 
 
@@ -32,45 +32,44 @@ def repair_games(games: DataFrame) -> Repaired:
     return Repaired(kept, quarantined)
 
 
-def flag_moves(moves: DataFrame, kept_games: DataFrame) -> DataFrame:
-    """Distinct move rows with ``reason``: NULL when kept, else why the row is quarantined."""
-    d = moves.select(*S.MOVE_COLUMNS).distinct()
-    bad_ids = conflicting_keys(d, ["move_id"]).withColumn("_bad_id", F.lit(True))
-    bad_plies = conflicting_keys(d, ["game_id", "move_num"]).withColumn("_bad_ply", F.lit(True))
-    flagged = join_small(d, bad_ids, "move_id", "left", purpose="conflicting-move-ids")
-    flagged = join_small(flagged, bad_plies, ["game_id", "move_num"], "left", purpose="conflicting-plies")
-    # The kept games are not small: a plain join on game_id, split by AQE if skewed.
-    games = kept_games.select("game_id").distinct().withColumn("_has_game", F.lit(True))
-    flagged = flagged.join(games, "game_id", "left")
-    reason = (
-        F.when(F.col("_bad_id"), F.lit("conflicting_move_id"))
-        .when(F.col("_bad_ply"), F.lit("conflicting_ply"))
-        .when(F.col("_has_game").isNull(), F.lit("orphan_or_dropped_game"))
-    )
-    return flagged.select(*S.MOVE_COLUMNS, reason.alias("reason"))
-
-
 def repair_moves(moves: DataFrame, kept_games: DataFrame) -> Repaired:
-    flagged = flag_moves(moves, kept_games)
+    """Repaired moves, and the others with the ``reason`` why they are not kept.
+
+    The distinct rows are written once and every later step reads them. Conflicting rows go
+    before the join on ``game_id``, so a game id that carries any number of them is never
+    gathered in one task: what is left of a game has one row per ply.
+    """
+    rows = materialize(moves.select(*S.MOVE_COLUMNS).distinct(), "distinct-moves")
+    bad_ids = small_side(conflicting_keys(rows, ["move_id"]), purpose="conflicting-move-ids")
+    bad_plies = small_side(conflicting_keys(rows, ["game_id", "move_num"]), purpose="conflicting-plies")
+
+    def split(frame: DataFrame, other: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
+        """Rows without and with a match in ``other``."""
+        return tuple(frame.join(other, key, how).select(*S.MOVE_COLUMNS) for how in ("left_anti", "left_semi"))
+
+    clear, by_id = split(rows, bad_ids, ["move_id"])
+    clear, by_ply = split(clear, bad_plies, ["game_id", "move_num"])
+    games = kept_games.select("game_id")
+    reasons = {
+        "conflicting_move_id": by_id,
+        "conflicting_ply": by_ply,
+        "orphan_or_dropped_game": clear.join(games, "game_id", "left_anti").select(*S.MOVE_COLUMNS),
+    }
+    dropped = [frame.withColumn("reason", F.lit(reason)) for reason, frame in reasons.items()]
     return Repaired(
-        flagged.where(F.col("reason").isNull()).select(*S.MOVE_COLUMNS),
-        flagged.where(F.col("reason").isNotNull()),
+        clear.join(games, "game_id", "left_semi").select(*S.MOVE_COLUMNS),
+        dropped[0].unionByName(dropped[1]).unionByName(dropped[2]),
     )
 
 
 def repair_and_write(games: DataFrame, moves: DataFrame | None = None) -> tuple[Repaired, Repaired | None]:
     """Repair both tables and write kept and quarantined rows; returns the written tables."""
     g = repair_games(games)
-    g_kept = materialize(g.kept, "repaired-games")
-    g_quar = materialize(g.quarantined, "quarantined-games")
+    g = Repaired(materialize(g.kept, "repaired-games"), materialize(g.quarantined, "quarantined-games"))
     if moves is None:
-        return Repaired(g_kept, g_quar), None
-    flagged = materialize(flag_moves(moves, g_kept), "flagged-moves")
-    m = Repaired(
-        flagged.where(F.col("reason").isNull()).select(*S.MOVE_COLUMNS),
-        flagged.where(F.col("reason").isNotNull()),
-    )
-    return Repaired(g_kept, g_quar), m
+        return g, None
+    m = repair_moves(moves, g.kept)
+    return g, Repaired(materialize(m.kept, "repaired-moves"), materialize(m.quarantined, "quarantined-moves"))
 
 
 # SQL statement of the result, used by the tests (DuckDB dialect) of the repaired tables, as CTEs ``repaired_games`` and

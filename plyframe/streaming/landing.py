@@ -2,9 +2,8 @@
 
 Every job reads the landed Parquet files as a stream, drops exact copies of a landed
 line, and writes through a checkpoint, so a stop and restart neither loses nor repeats
-lines. Copies carry the line's original ``ingested_at``, and lines land in landing-time
-order, so a watermark on ``ingested_at`` bounds the de-duplication state: a copy that
-lands after the watermark has passed its line is dropped as the copy it is.
+lines. Files may arrive in any order: no line is ever too late, so the landing keys seen so
+far are kept for good (a few bytes a line, in a state store on disk).
 
 Append jobs write to a file sink (exactly-once through its commit log). Jobs that keep an
 updated result use complete-mode aggregates whose state is small (one counter per
@@ -28,7 +27,8 @@ from plyframe.operators.filters import LoadRules
 from plyframe.plans.publish import game_key
 
 LANDING_KEY = ["source_file", "source_line"]
-DEFAULT_DEDUPE_DELAY = "2 days"
+# The keys of all landed lines are remembered, so they lie in RocksDB and not in executor memory.
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -51,9 +51,10 @@ def landing_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def unique_lines(stream: DataFrame, delay: str = DEFAULT_DEDUPE_DELAY) -> DataFrame:
-    """Each landed line once."""
-    return stream.withWatermark("ingested_at", delay).dropDuplicatesWithinWatermark(LANDING_KEY)
+def unique_lines(stream: DataFrame) -> DataFrame:
+    """Each landed line once, however late it or a copy of it arrives."""
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK)
+    return stream.dropDuplicates(LANDING_KEY)
 
 
 def kept_lines(stream: DataFrame, rules: LoadRules = LoadRules()) -> DataFrame:
