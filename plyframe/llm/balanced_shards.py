@@ -84,6 +84,7 @@ def propagate(linked: DataFrame, shards: int, room: np.ndarray, rounds: int) ->
             .agg(F.sort_array(F.collect_list(order), asc=False).alias("cells"))
             .select("hub", F.expr(f"slice(cells.shard, 1, cast(ceil(all / {max(1, even)}) as int))").alias("homes"))
         )
+        homes = materialize(homes, "shards-homes")
         pick = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.size("homes")).cast("int")
         asking = (
             state.join(homes, "hub")
@@ -91,6 +92,7 @@ def propagate(linked: DataFrame, shards: int, room: np.ndarray, rounds: int) ->
             .select("doc_id", "shard", F.get("homes", pick).alias("to"))
         )
         asking = materialize(asking, "shards-asking")
+        release(homes)
         wanted = np.zeros((shards, shards), np.int64)
         for row in asking.groupBy("shard", "to").count().collect():  # at most shards ** 2 rows
             wanted[row["shard"], row["to"]] = row["count"]
@@ -120,7 +122,8 @@ def assign_shards(
     marked = materialize(marked, "shards-documents")
     count = marked.count()
     room = np.array([count // shards + (s < count % shards) for s in range(shards)])
-    hubs = marked.dropna().groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub")
+    # Hubs and homes are written before they are joined, so that Spark can split a very large hub.
+    hubs = materialize(marked.dropna().groupBy("hub").agg(F.count("*").alias("n")).where("n > 1").select("hub"), "shards-hubs")
     placed = materialize(propagate(marked.join(hubs, "hub").select("doc_id", "hub"), shards, room, rounds), "shards-linked")
     held = shard_sizes(placed, shards)
     # Unlinked documents take the free places in turn: the first gap, then the next.

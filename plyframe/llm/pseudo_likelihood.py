@@ -81,13 +81,16 @@ class Network:
     def log_chances(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The log chance of the symbol at each position, given its neighbours."""
         out = np.empty(len(at), np.float32)
-        for i in range(0, len(at), 2048):
-            some = at[i : i + 2048]
-            logits = self.hidden(row, some) @ self.outputs + self.base
+        # Hidden values lie in [-1, 1]; unless the weights are huge no exponential can overflow.
+        tame = np.abs(self.outputs).sum(axis=0).max() + np.abs(self.base).max() < 80
+        for i in range(0, len(at), 512):
+            some = at[i : i + 512]
+            logits = self.hidden(row, some) @ self.outputs
+            logits += self.base
+            if not tame:
+                logits -= logits.max(axis=1, keepdims=True)
             own = logits[np.arange(len(some)), row[some]]
-            logits -= logits.max(axis=1, keepdims=True)
-            top = own - logits[np.arange(len(some)), row[some]]
-            out[i : i + 2048] = own - top - np.log(np.exp(logits, out=logits).sum(axis=1))
+            out[i : i + 512] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
         return out
 
     def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.05) -> None:

@@ -169,7 +169,8 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
             )
 
     runs = materialize(docs.mapInArrow(anchors, "anchor long, doc_id long, first long, windows long"), "repeats-anchors")
-    twice = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written apart from the join, so that Spark can split the rows of a very common anchor there.
+    twice = materialize(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "repeats-twice")
     wanted = runs.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("runs"))
 
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,6 +196,7 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     placed = docs.join(wanted, "doc_id").mapInArrow(passages, "anchor long, doc_id long, first long, letters binary")
     placed = materialize(placed.withColumn("passage", F.xxhash64("letters")), "repeats-passages")
     release(runs)
+    release(twice)
     distinct = materialize(
         placed.groupBy("anchor", "passage").agg(F.count("*").alias("times"), F.first("letters").alias("letters")),
         "repeats-distinct",
