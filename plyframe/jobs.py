@@ -2,7 +2,8 @@
 (``game_records``, ``chess_games``, ``chess_moves``) and returns the job's result.
 
 Jobs with side effects (exports, catalog tables, quarantine tables, streams) write under
-the shared folder named by ``spark.checkpoint.dir``, in a new sub-folder per run.
+the shared folder named by ``spark.checkpoint.dir``, in a sub-folder of their own for each
+input folder. Running a job again replaces its outputs; a stream goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -10,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plyframe import schemas as S
-from plyframe.plans import load_job, players, publish, quality, raw_reports, reports, staging, warehouse
+from plyframe.plans import annotated, load_job, openings, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
-from plyframe.sources.tables import materialize, read_table, table_path
-from plyframe.session import run_folder
+from plyframe.sources.tables import materialize, read_table, replace_files, table_path
+from plyframe.session import output_folder
 from plyframe.streaming import landing
 
 WAREHOUSE_DB = "marts"
@@ -35,20 +36,26 @@ def _moves(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- load job
 
 
-def run_load_job(spark: SparkSession, folder: str, min_opening_count: int = 1500) -> load_job.LoadResult:
-    """Filter the raw records once, publish games and moves as CSV exports and as catalog
-    tables ``marts.chess_games`` / ``marts.chess_moves`` (replaced, never appended)."""
-    rules = load_job.LoadRules(min_opening_count=min_opening_count)
-    result = load_job.run_load(_raw(spark, folder), rules)
-    out = run_folder(spark, "load-export")
-    csv_io.write_csv(result.games, f"{out}/chess_games", "game_id")
-    csv_io.write_csv(result.moves, f"{out}/chess_moves", "move_id")
+def publish_load(spark: SparkSession, raw: DataFrame, exports: str, min_opening_count: int = 1500) -> load_job.LoadResult:
+    """Filter the raw records once and replace the catalog tables ``marts.chess_games`` and
+    ``marts.chess_moves``, and their CSV exports in the folder ``exports``. The exports are made
+    from the tables, so the movetext is split once. Returns the tables."""
+    result = load_job.run_load(raw, load_job.LoadRules(min_opening_count=min_opening_count))
     games = catalog.replace_table(result.games, f"{WAREHOUSE_DB}.chess_games")
     moves = catalog.replace_table(result.moves, f"{WAREHOUSE_DB}.chess_moves")
-    games_read = csv_io.read_csv_typed(spark, f"{out}/chess_games", S.CHESS_GAMES)
-    moves_read = csv_io.read_csv_typed(spark, f"{out}/chess_moves", S.CHESS_MOVES)
-    del games, moves
-    return load_job.LoadResult(games=games_read, moves=moves_read, lines=result.lines)
+    csv_io.write_csv(games, f"{exports}/chess_games", "game_id")
+    csv_io.write_csv(moves, f"{exports}/chess_moves", "move_id")
+    return load_job.LoadResult(games=games, moves=moves, lines=result.lines)
+
+
+def run_load_job(spark: SparkSession, folder: str) -> load_job.LoadResult:
+    return publish_load(spark, _raw(spark, folder), output_folder(spark, "load", folder))
+
+
+def load_raw_export(spark: SparkSession, export: str) -> DataFrame:
+    """The load job from a raw CSV export at ``export``; returns the games with their number of plies."""
+    raw = csv_io.read_raw_export(spark, export, S.LOAD_COLUMNS)
+    return load_job.games_from_lines(publish_load(spark, raw, output_folder(spark, "load", export)).lines, "plies")
 
 
 def load_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +76,8 @@ def load_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _repaired(spark: SparkSession, folder: str, with_moves: bool = True):
-    return warehouse.repair_and_write(_games(spark, folder), _moves(spark, folder) if with_moves else None)
+    moves = _moves(spark, folder) if with_moves else None
+    return warehouse.repair_and_write(_games(spark, folder), moves, output_folder(spark, "repaired", folder))
 
 
 def dedupe_warehouse_games(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +194,7 @@ def quality_suite(spark: SparkSession, folder: str) -> DataFrame:
     repaired tables are written once and shared by every test."""
     staged_games = staging.stage_games(_games(spark, folder))
     staged_moves = materialize(_staged_moves(spark, folder), "suite-staged-moves")
-    g, m = warehouse.repair_and_write(_games(spark, folder), _moves(spark, folder))
+    g, m = _repaired(spark, folder)
     return quality.quality_suite(
         staged_games,
         staged_moves,
@@ -310,12 +318,33 @@ def approx_top_openings(spark: SparkSession, folder: str) -> DataFrame:
     return raw_reports.approx_top_openings(_raw(spark, folder))
 
 
+# ---------------------------------------------------------------- annotated games and openings
+
+
+def load_annotated_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the table of plies with engine evaluations, from the games that the load job drops."""
+    plies = annotated.annotated_plies(_raw(spark, folder)).drop("rating")
+    return replace_files(plies, output_folder(spark, "annotated-moves", folder))
+
+
+def evaluation_loss_by_rating(spark: SparkSession, folder: str) -> DataFrame:
+    return annotated.evaluation_loss_by_rating(annotated.annotated_plies(_raw(spark, folder)))
+
+
+def opening_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return openings.opening_transitions(publish.kept_landed_lines(_raw(spark, folder)))
+
+
+def opening_novelties(spark: SparkSession, folder: str) -> DataFrame:
+    return openings.opening_novelties(publish.kept_landed_lines(_raw(spark, folder)))
+
+
 # ---------------------------------------------------------------- publishing
 
 
 def export_moves_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Export the moves table as a header CSV folder (move_id first) and read it back."""
-    path = f"{run_folder(spark, 'moves-export')}/chess_moves"
+    path = f"{output_folder(spark, 'moves-export', folder)}/chess_moves"
     return publish.export_and_read_back(_moves(spark, folder), path, "move_id", S.CHESS_MOVES)
 
 
@@ -327,11 +356,16 @@ def publish_staging_views(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_landed_games(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the kept landed lines into a new landed-games table; returns its games."""
-    root = run_folder(spark, "landed-games")
+    """Merge the kept landed lines into the table of landed games; returns its games."""
+    root = output_folder(spark, "landed-games", folder)
     return publish.merge_landed_lines(spark, root, publish.kept_landed_lines(_raw(spark, folder)))
 
 
+def load_warehouse_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the CSV folders ``chess_games`` and ``chess_moves`` in ``folder`` into the catalog."""
+    return publish.load_warehouse_tables(spark, f"{folder}/chess_games", f"{folder}/chess_moves")
+
+
 # ---------------------------------------------------------------- streaming
 
 
@@ -339,42 +373,38 @@ def _landing(spark: SparkSession, folder: str) -> DataFrame:
     return landing.landing_stream(spark, f"{folder.rstrip('/')}/game_records*.parquet")
 
 
-def _run_to_table(spark: SparkSession, name: str, start) -> str:
-    target = landing.StreamTarget.under(run_folder(spark, name))
-    landing.run(start(target))
+def _run_to_table(spark: SparkSession, folder: str, name: str, start) -> str:
+    """Process what has landed since the last call, from the job's own checkpoint; returns its table."""
+    target = landing.StreamTarget.under(output_folder(spark, name, folder))
+    landing.run(start(_landing(spark, folder), target))
     return target.output
 
 
 def stream_load_games(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run_to_table(spark, "stream-load-games", lambda t: landing.start_load_games(_landing(spark, folder), t))
-    return spark.read.parquet(out)
+    return spark.read.parquet(_run_to_table(spark, folder, "stream-load-games", landing.start_load_games))
 
 
 def stream_load_moves(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run_to_table(spark, "stream-load-moves", lambda t: landing.start_load_moves(_landing(spark, folder), t))
-    return spark.read.parquet(out)
+    return spark.read.parquet(_run_to_table(spark, folder, "stream-load-moves", landing.start_load_moves))
 
 
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines go to a quarantine table; the per-file, per-rule counts are returned."""
-    _run_to_table(spark, "stream-quarantine", lambda t: landing.start_quarantine(_landing(spark, folder), t))
-    out = _run_to_table(spark, "stream-rejects", lambda t: landing.start_reject_counts(_landing(spark, folder), t))
-    return spark.read.parquet(out)
+    _run_to_table(spark, folder, "stream-quarantine", landing.start_quarantine)
+    return spark.read.parquet(_run_to_table(spark, folder, "stream-rejects", landing.start_reject_counts))
 
 
 def stream_opening_counts(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run_to_table(spark, "stream-openings", lambda t: landing.start_opening_counts(_landing(spark, folder), t))
-    return spark.read.parquet(out)
+    return spark.read.parquet(_run_to_table(spark, folder, "stream-openings", landing.start_opening_counts))
 
 
 def stream_games_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run_to_table(spark, "stream-hourly", lambda t: landing.start_games_per_hour(_landing(spark, folder), t))
-    return spark.read.parquet(out)
+    return spark.read.parquet(_run_to_table(spark, folder, "stream-hourly", landing.start_games_per_hour))
 
 
 def stream_player_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    out = _run_to_table(spark, "stream-starts", lambda t: landing.start_player_starts(_landing(spark, folder), t))
-    starts = spark.read.parquet(out).dropDuplicates(["game_key", "player"])
+    out = _run_to_table(spark, folder, "stream-starts", landing.start_player_starts)
+    starts = spark.read.schema(landing.PLAYER_STARTS).parquet(out).dropDuplicates(["game_key", "player"])
     return landing.player_sessions(starts)
 
 
@@ -389,5 +419,9 @@ def player_strength_fit(spark: SparkSession, folder: str) -> DataFrame:
     return players.player_strength_fit(_raw(spark, folder))
 
 
+def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
+    return players.player_rating_history(_raw(spark, folder))
+
+
 def result_predictor(spark: SparkSession, folder: str) -> DataFrame:
     return players.result_predictor(_raw(spark, folder))

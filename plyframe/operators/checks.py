@@ -101,8 +101,9 @@ def group_limit(
 ) -> DataFrame:
     """Groups with more than ``limit`` rows meeting ``condition`` (NULL never meets it)."""
     return (
-        df.groupBy(*group_cols)
-        .agg(F.count_if(F.coalesce(condition, F.lit(False))).alias(count_name))
+        df.where(condition)
+        .groupBy(*group_cols)
+        .agg(F.count("*").alias(count_name))
         .where(F.col(count_name) > limit)
     )
 

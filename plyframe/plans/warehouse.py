@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from plyframe import schemas as S
 from plyframe.operators.dedupe import conflicting_keys, split_conflicts
 from plyframe.operators.joins import small_side
-from plyframe.sources.tables import materialize
+from plyframe.sources.tables import materialize, replace_files
 
 
 @dataclass
@@ -62,14 +62,17 @@ def repair_moves(moves: DataFrame, kept_games: DataFrame) -> Repaired:
     )
 
 
-def repair_and_write(games: DataFrame, moves: DataFrame | None = None) -> tuple[Repaired, Repaired | None]:
-    """Repair both tables and write kept and quarantined rows; returns the written tables."""
+def repair_and_write(games: DataFrame, moves: DataFrame | None, folder: str) -> tuple[Repaired, Repaired | None]:
+    """Repair both tables and replace ``games``, ``moves``, ``quarantined_games`` and
+    ``quarantined_moves`` in ``folder``; returns the written tables."""
     g = repair_games(games)
-    g = Repaired(materialize(g.kept, "repaired-games"), materialize(g.quarantined, "quarantined-games"))
+    g = Repaired(replace_files(g.kept, f"{folder}/games"), replace_files(g.quarantined, f"{folder}/quarantined_games"))
     if moves is None:
         return g, None
     m = repair_moves(moves, g.kept)
-    return g, Repaired(materialize(m.kept, "repaired-moves"), materialize(m.quarantined, "quarantined-moves"))
+    return g, Repaired(
+        replace_files(m.kept, f"{folder}/moves"), replace_files(m.quarantined, f"{folder}/quarantined_moves")
+    )
 
 
 # SQL statement of the result, used by the tests (DuckDB dialect) of the repaired tables, as CTEs ``repaired_games`` and

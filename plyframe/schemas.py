@@ -73,10 +73,6 @@ POSITION_NONE, POSITION_CHECK, POSITION_MATE = 0, 1, 2
 RESULTS = ("1-0", "0-1", "1/2-1/2")
 EVENT_CLASSES = ("Classical", "Blitz", "Bullet")
 
-# Value of each piece in pawns, keyed by piece code: king 0, queen 9, rook 5,
-# bishop 3, knight 3, pawn 1.
-PIECE_COST = ((1, 0), (2, 9), (3, 5), (4, 3), (5, 3), (6, 1))
-
 # Raw event labels and the speed class each maps to; the padding is part of the label.
 # Any other label maps to NULL.
 EVENT_MAP = {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -33,12 +33,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkS
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Reliable checkpoints, job outputs and stream checkpoints live under it. When the
-    setting is absent (a local test session) a fresh private folder is made and set.
+    Reliable checkpoints, job outputs and stream checkpoints live under it. A local session
+    without the setting gets a fresh private folder; on a cluster every machine would see
+    another one, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="plyframe-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
@@ -48,8 +51,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of one job."""
-    root = checkpoint_root(spark)
-    path = f"{root}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{checkpoint_root(spark)}/runs/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def output_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of a job's outputs over the tables in ``source``: the same one on every run, so
+    that a rerun replaces them and a stopped stream goes on."""
+    return f"{checkpoint_root(spark)}/outputs/{job}-{hashlib.sha256(source.encode()).hexdigest()[:12]}"

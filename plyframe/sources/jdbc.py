@@ -18,10 +18,11 @@ def replace_jdbc_table(
     """Replace ``table`` with ``df``, inserting in batches of ``batch_size`` rows.
 
     At most ``max_connections`` tasks write at once, so a large DataFrame does not open
-    one connection per Spark partition against the database.
+    one connection per Spark partition against the database. The rows are shuffled to
+    these tasks, so the work before them keeps its own parallelism.
     """
     (
-        df.coalesce(max_connections)
+        df.repartition(max_connections)
         .write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)

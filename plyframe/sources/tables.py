@@ -5,6 +5,7 @@ from __future__ import annotations
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from plyframe.session import run_folder
 
@@ -34,9 +35,25 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return out
 
 
+def _place(spark: SparkSession, path: str):
+    """A path and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def release(df: DataFrame) -> None:
     """Remove the files behind a result of ``materialize`` that no plan will read again."""
-    path = _written.pop(df)
-    spark = df.sparkSession
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+    place, files = _place(df.sparkSession, _written.pop(df))
+    files.delete(place, True)
+
+
+def replace_files(df: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at ``path`` with ``df`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    place, files = _place(spark, path)
+    return spark.read.schema(schema).parquet(path) if files.exists(place) else spark.createDataFrame([], schema)

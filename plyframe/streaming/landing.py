@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from plyframe import schemas as S
@@ -25,6 +26,7 @@ from plyframe.functions import notation as N
 from plyframe.operators import filters, sessions
 from plyframe.operators.filters import LoadRules
 from plyframe.plans.publish import game_key
+from plyframe.sources.tables import materialize, read_stored, release
 
 LANDING_KEY = ["source_file", "source_line"]
 # The keys of all landed lines are remembered, so they lie in RocksDB and not in executor memory.
@@ -156,42 +158,42 @@ def start_games_per_hour(stream: DataFrame, target: StreamTarget, allowance_hour
     return _replace_each_batch(counts, target, **kw)
 
 
-def start_player_starts(stream: DataFrame, target: StreamTarget, **kw) -> StreamingQuery:
+PLAYER_STARTS = T.StructType(
+    [
+        T.StructField("game_key", T.StringType()),
+        T.StructField("player", T.StringType()),
+        T.StructField("start", T.TimestampType()),
+        T.StructField("day", T.StringType()),
+    ]
+)
+
+
+def start_player_starts(stream: DataFrame, target: StreamTarget, available_now: bool = True) -> StreamingQuery:
     """Keep the table of (game, player, start) for every distinct game, however late it lands.
 
-    Each micro-batch keeps games whose identity (all content columns) is not stored yet
-    and appends them in one write; a re-run of a batch after a failure finds its games
-    stored and appends nothing.
+    The table is partitioned by the day of play. A micro-batch reads only the days that its own
+    games fall on, keeps games that are not stored there yet and appends them in one write; a
+    re-run of a batch after a failure finds its games stored and appends nothing.
     """
-    output = target.output
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        games = (
-            batch.withColumn("_t", G.event_time("UTCDate", "UTCTime"))
-            .where(F.col("_t").isNotNull())
-            .select(game_key().alias("game_key"), "White", "Black", "_t")
+        timed = batch.withColumn("_t", G.event_time("UTCDate", "UTCTime")).where(F.col("_t").isNotNull())
+        sides = F.inline(F.array(*[F.struct(F.col(c).alias("player"), F.col("_t").alias("start")) for c in ("White", "Black")]))
+        rows = (
+            timed.select(game_key().alias("game_key"), "White", "Black", "_t", F.translate("UTCDate", ".", "-").alias("day"))
             .dropDuplicates(["game_key"])
+            .select("game_key", "day", sides)
+            .where(F.col("player").isNotNull())
         )
-        rows = games.select(
-            "game_key",
-            F.inline(
-                F.array(
-                    F.struct(F.col("White").alias("player"), F.col("_t").alias("start")),
-                    F.struct(F.col("Black").alias("player"), F.col("_t").alias("start")),
-                )
-            ),
-        ).where(F.col("player").isNotNull())
-        try:
-            stored = spark.read.parquet(output).select("game_key").distinct()
-            rows = rows.join(stored, "game_key", "left_anti")
-        except Exception as e:
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-        rows.write.mode("append").parquet(output)
+        rows = materialize(rows, "player-starts")
+        days = [row.day for row in rows.select("day").distinct().collect()]
+        stored = read_stored(batch.sparkSession, target.output, PLAYER_STARTS).where(F.col("day").isin(days))
+        new = rows.join(stored.select("day", "game_key"), ["day", "game_key"], "left_anti")
+        new.select(*PLAYER_STARTS.names).write.mode("append").partitionBy("day").parquet(target.output)
+        release(rows)
 
     writer = stream.writeStream.option("checkpointLocation", target.checkpoint).foreachBatch(write)
-    writer = writer.trigger(availableNow=kw.get("available_now", True)) if kw.get("available_now", True) else writer
+    writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 

@@ -1,6 +1,7 @@
 """Operators without a SQL statement of their result, checked against brute force."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 
@@ -10,7 +11,7 @@ from rows import raw_row
 
 from plyframe import schemas as S
 from plyframe.operators import graph, ids, sessions, sketches
-from plyframe.plans import publish
+from plyframe.plans import publish, warehouse
 from plyframe.sources import csv_io
 
 
@@ -98,6 +99,23 @@ def test_strength_fit_matches_newton_in_numpy(spark):
     assert np.corrcoef([true[n] for n in names], [got[n] for n in names])[0, 1] > 0.7
 
 
+def test_two_players_with_many_games_converge(spark):
+    from plyframe.operators.rating import fit_strengths
+
+    for wins in (600, 900, 1000):
+        games = spark.range(1000).selectExpr("'a' as w", "'b' as b", f"if(id < {wins}, 1.0D, 0.0D) as s")
+        got = {r.player: r for r in fit_strengths(games, "w", "b", "s", tolerance=1e-3).collect()}
+        # The two strengths are opposite, so one equation is left; halve the interval that holds its root.
+        low, high = 0.0, 20.0
+        for _ in range(100):
+            t = (low + high) / 2
+            missing = wins - 1000 / (1 + np.exp(-2 * t)) + 0.5 - 1 / (1 + np.exp(-t))
+            low, high = (t, high) if missing > 0 else (low, t)
+        assert abs(got["a"].rating - 1500 - 400 / np.log(10) * low) < 0.01
+        assert abs(got["a"].rating + got["b"].rating - 3000) < 0.01
+        assert got["a"].rounds < 40
+
+
 def test_sketches_within_bounds(spark, sf01):
     from plyframe import jobs
 
@@ -155,3 +173,46 @@ def test_landed_games_merge_is_idempotent_and_order_free(spark):
     b1, b2 = df.where("source_line = 7"), df.where("source_line <> 7")
     assert table([b1, b2]) == one
     assert table([b2, b1, b2, b1]) == one
+    empty = df.limit(0)
+    assert table([empty]) == []
+    assert table([empty, df, empty]) == one
+
+
+def test_a_merge_reads_only_the_days_of_its_batch(spark, sf001):
+    raw = spark.read.schema(S.GAME_RECORDS).parquet(f"{sf001}/game_records.parquet")
+    root = tempfile.mkdtemp(prefix="merge-days-")
+    publish.merge_landed_lines(spark, root, publish.kept_landed_lines(raw))
+    day = f"{root}/games/day=2021-03-05"
+    others = {f: os.path.getmtime(f"{root}/games/{f}") for f in os.listdir(f"{root}/games") if f.startswith("day=")}
+    assert os.path.basename(day) in others
+    publish.merge_landed_lines(spark, root, publish.kept_landed_lines(raw.where("UTCDate = '2021.03.05'")))
+    changed = {f for f, t in others.items() if os.path.getmtime(f"{root}/games/{f}") != t}
+    assert changed <= {os.path.basename(day)}
+
+
+def test_repair_of_a_game_with_very_many_conflicting_rows(spark):
+    games = spark.createDataFrame(
+        [(1, "Blitz", "1-0", None, "A", "Normal", False), (1, "Blitz", "1-0", None, "A", "Normal", False),
+         (2, "Blitz", "1-0", None, "A", "Normal", False), (2, "Blitz", "0-1", None, "A", "Normal", False)], S.CHESS_GAMES)
+    moves = spark.createDataFrame(
+        [(10, 1, 1, 1, "e4", 0, 6, False, 0, 0), (10, 1, 1, 1, "e4", 0, 6, False, 0, 0), (11, 1, 2, 2, "e5", 0, 6, False, 0, 0),
+         (12, 2, 1, 1, "d4", 0, 6, False, 0, 0), (13, 3, 1, 1, "c4", 0, 6, False, 0, 0),
+         (14, 1, 3, 1, "Nf3", 0, 5, False, 0, 0), (14, 1, 4, 2, "Nc6", 0, 5, False, 0, 0)], S.CHESS_MOVES)
+    many = spark.range(50000).selectExpr("id + 100 as move_id", "1L as game_id", "5S as move_num", "1Y as player", "'h3' as move",
+                                         "0Y as castling", "6Y as piece_name", "false as capture", "0Y as pawn_promotion", "0Y as position")
+    kept_games, _ = warehouse.repair_and_write(games, None, tempfile.mkdtemp(prefix="repair-"))
+    assert [r.game_id for r in kept_games.kept.collect()] == [1]
+    assert kept_games.quarantined.count() == 2
+    repaired = warehouse.repair_moves(moves.unionByName(many), kept_games.kept)
+    assert sorted(r.move_id for r in repaired.kept.collect()) == [10, 11]
+    reasons = {r.reason: r["count"] for r in repaired.quarantined.groupBy("reason").count().collect()}
+    assert reasons == {"conflicting_move_id": 2, "conflicting_ply": 50000, "orphan_or_dropped_game": 2}
+
+
+def test_raw_tables_keep_their_declared_types(spark, sf001):
+    from plyframe import jobs
+
+    kinds = {r.column_name: r.data_type for r in jobs.column_profile(spark, sf001).collect()}
+    assert kinds["ingested_at"] == "timestamp" and kinds["source_line"] == "bigint" and kinds["Event"] == "string"
+    for job in (jobs.preview_rows, jobs.landing_audit, jobs.upsert_landed_games):
+        assert "timestamp_ntz" not in dict(job(spark, sf001).dtypes).values()

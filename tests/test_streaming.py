@@ -8,28 +8,27 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from plyframe import jobs
 from plyframe.sources.tables import read_table
 from plyframe.streaming import landing
 
 
-@pytest.fixture(scope="module")
-def landed_files(spark, sf001):
-    """The small raw table cut into landing files in landing-time order, copies included."""
+@pytest.fixture(scope="module", params=["mixed", "newest first"])
+def landed_files(spark, sf001, request):
+    """The small raw table cut into four landing files, copies included: with lines of all days
+    in every file, or with the newest days in the first."""
     root = tempfile.mkdtemp(prefix="landing-")
     raw = read_table(spark, sf001, "game_records")
-    days = [r[0] for r in raw.select(F.to_date("ingested_at").alias("d")).distinct().orderBy("d").collect()]
-    chunks = [days[i::4] for i in range(4)]
-    for i, _ in enumerate(chunks):
-        lo, hi = days[len(days) * i // 4], days[min(len(days) - 1, len(days) * (i + 1) // 4 - 1)]
-        part = raw.where(F.to_date("ingested_at").between(lo, hi))
-        part.coalesce(1).write.parquet(f"{root}/batch{i}")
+    if request.param == "mixed":
+        cut = raw.withColumn("file", F.floor(F.rand(7) * 4))
+    else:
+        cut = raw.withColumn("file", F.expr("ntile(4) over (order by ingested_at desc)") - 1)
+    cut = cut.persist()
+    for i in range(4):
+        cut.where(F.col("file") == i).drop("file").coalesce(1).write.parquet(f"{root}/batch{i}")
     return root, raw
 
 
-def _files(root, upto):
-    return sorted(f"{root}/batch{i}" for i in range(upto))
-
-
 def _run(spark, starter, src, target, per_trigger=None):
     stream = landing.landing_stream(spark, src, per_trigger)
     landing.run(starter(stream, target))
@@ -82,3 +81,30 @@ def test_player_sessions_restart(spark, landed_files):
         return sorted(tuple(r) for r in landing.player_sessions(starts).collect())
 
     assert sessions(target.output) == sessions(whole.output)
+
+
+def test_event_times_do_not_depend_on_the_session_zone(spark, sf001):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    tables = []
+    try:
+        for name in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            stream = landing.landing_stream(spark, f"{sf001}/game_records*.parquet")
+            target = landing.StreamTarget.under(tempfile.mkdtemp(prefix="zone-"))
+            landing.run(landing.start_games_per_hour(stream, target))
+            hours = spark.read.parquet(target.output).select(F.unix_timestamp("window_start"), "event", "games")
+            tables.append(Counter(tuple(r) for r in hours.collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert tables[0] == tables[1]
+
+
+def test_a_job_called_again_goes_on_from_its_checkpoint(spark, landed_files, tmp_path):
+    root, _ = landed_files
+    os.makedirs(tmp_path / "in")
+    counts = []
+    for i in (0, 1, 1):
+        if not (tmp_path / f"in/game_records{i}.parquet").exists():
+            os.symlink(f"{root}/batch{i}", tmp_path / f"in/game_records{i}.parquet")
+        counts.append(jobs.stream_load_games(spark, f"{tmp_path}/in").count())
+    assert counts[0] < counts[1] == counts[2]
