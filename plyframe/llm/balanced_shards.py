@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plyframe.sources.tables import materialize, release
 
 # Rows that one task numbers at once.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def number_rows(rows: DataFrame, groups: list[str], id_col: str, name: str, count: int) -> DataFrame:

@@ -19,7 +19,7 @@ import tempfile
 import uuid
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -37,13 +37,14 @@ LETTER, NUMBER = char_range("L"), char_range("N")
 PIECES = re.compile(
     f"'(?:[sdmt]|ll|ve|re)| ?[{LETTER}]+| ?[{NUMBER}]+| ?[^{BLANK}{LETTER}{NUMBER}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+"
 )
-BLANK_START = re.compile(f"[{BLANK}]")
+# A space that no word follows; elsewhere a text can be cut at its spaces.
+LOOSE_BLANK = re.compile(rf" (?:[{BLANK}]|\Z)")
 
 # A word belongs to the lexicon if it makes up this share of all words: at most 500,000 do.
 MIN_SHARE = 2e-6
 LONGEST_WORD = 48
 COUNTED_WORDS = 400_000
-CACHED_PIECES = 400_000
+CACHED_PIECES = 800_000
 SLICE_CHARS = 2_000_000
 
 
@@ -54,6 +55,20 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class PieceIds(dict):
+    """Maps a piece of a text to its ids; the pieces met first stay in the mapping."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self.merge = vocabulary.merge
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = array("i", self.merge(piece)).tobytes()
+        if len(self) < CACHED_PIECES and len(piece) <= LONGEST_WORD:
+            self[piece] = ids
+        return ids
+
+
 class Vocabulary:
     """Merges and token bytes of a byte-level BPE ``tokenizers`` file."""
 
@@ -62,7 +77,7 @@ class Vocabulary:
         ids, letters = file["model"]["vocab"], byte_letters()
         self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
         self.byte_ids = [0] * 256
-        self.pieces: dict[str, array] = {}
+        self.pieces = PieceIds(self)
         for letter, byte in letters.items():
             self.byte_ids[byte] = ids[letter]
         # Pair of ids -> rank and merged id, each packed into one number.
@@ -103,16 +118,9 @@ class Vocabulary:
                 heapq.heappush(heap, merge << 32 | previous)
         return [s for s in symbols if s >= 0]
 
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text without special tokens."""
-        out: list[int] = []
-        for piece in PIECES.findall(text):
-            if (ids := self.pieces.get(piece)) is None:
-                ids = array("i", self.merge(piece))
-                if len(self.pieces) < CACHED_PIECES and len(piece) <= LONGEST_WORD:
-                    self.pieces[piece] = ids
-            out.extend(ids)
-        return out
+    def encode(self, text: str) -> bytes:
+        """The ids of a text without special tokens, as bytes of 32-bit numbers."""
+        return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -156,7 +164,7 @@ class Lexicon:
         return self.ids[self.starts[place] : self.starts[place + 1]]
 
 
-def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
+def compile_lexicon(entries: dict[bytes, Sequence[int]]) -> np.ndarray:
     """The flat array of a ``Lexicon``. Words are added in order; what follows the shared prefix of
     two neighbours is complete, so equal endings are merged as soon as they are known."""
     words = sorted(entries)
@@ -230,7 +238,7 @@ def build_lexicon(docs: DataFrame, vocabulary_file: str, text_col: str = "text")
     frequent = [row.word for row in counts.where(F.col("n") >= max(2, total * MIN_SHARE)).select("word").collect()]
     with open(vocabulary_file, encoding="utf-8") as f:
         merger = Vocabulary(f.read())
-    entries = {w.encode(): merger.encode(f" {w}") for w in frequent if not BLANK_START.match(w)}
+    entries = {w.encode(): array("i", merger.encode(f" {w}")) for w in frequent if not LOOSE_BLANK.match(f" {w}")}
     name = f"lexicon-{uuid.uuid4().hex}.npy"
     path = os.path.join(tempfile.mkdtemp(prefix="plyframe-lexicon-"), name)
     np.save(path, compile_lexicon(entries))
@@ -253,30 +261,23 @@ class Encoder:
             if place >= 0:
                 self.frequent[word] = self.lexicon.word_ids(place).astype(np.int32).tobytes()
             else:
-                rare[word] = self.plain(f" {word}")
+                rare[word] = self.merger.encode(f" {word}")
         return self.frequent | rare
 
-    def plain(self, text: str) -> bytes:
-        return array("i", self.merger.encode(text)).tobytes()
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Words are looked up one by one unless blanks follow each other
         somewhere in the text, or it holds special tokens; then it is cut as a whole."""
-        special = self.merger.special_split
-        split = []
-        for text in texts:
-            words = text.split(" ")
-            whole = any(not w or BLANK_START.match(w) for w in words[1:]) or (special and special.search(text))
-            split.append(None if whole else words)
+        plain, special = self.merger.encode, self.merger.special_split
+        split = [None if LOOSE_BLANK.search(t) or (special and special.search(t)) else t.split(" ") for t in texts]
         known = self.word_ids({w for words in split if words for w in words[1:]})
         out = []
         for text, words in zip(texts, split):
             if words:
-                out.append(self.plain(words[0]) + b"".join(map(known.__getitem__, words[1:])))
+                out.append(plain(words[0]) + b"".join(map(known.__getitem__, words[1:])))
             else:
                 ids = self.merger.special
                 parts = special.split(text) if special else [text]
-                out.append(b"".join(np.int32(ids[p]).tobytes() if p in ids else self.plain(p) for p in parts))
+                out.append(b"".join(np.int32(ids[p]).tobytes() if p in ids else plain(p) for p in parts))
         return out
 
 

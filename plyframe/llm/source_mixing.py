@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plyframe.operators.joins import join_small
+from plyframe.sources.tables import materialize
 
 BLOCKS = 1024
 
@@ -89,7 +90,7 @@ def plan_mix(
     ``budget`` is in tokens. Without one every document is read at least once.
     """
     keyed = docs.select(source_key(source_col).alias("mix_key"), block_of(id_col).alias("mix_block"), tokens.alias("tokens"))
-    sizes = keyed.groupBy("mix_key", "mix_block").agg(F.sum("tokens").alias("tokens")).persist()
+    sizes = materialize(keyed.groupBy("mix_key", "mix_block").agg(F.sum("tokens").alias("tokens")), "mix-blocks")
     # One row per source: sources are named collections, not documents.
     totals = {row.mix_key: row.tokens for row in sizes.groupBy("mix_key").agg(F.sum("tokens").alias("tokens")).collect()}
     mix = weights(totals, choose_exponent(totals, repeat_limit, target_entropy, budget)) if totals else {}

@@ -64,7 +64,7 @@ def test_random_texts_encode_like_the_library():
     file = vocabulary_file("byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
     merger = bpe_transducer.Vocabulary(open(file, encoding="utf-8").read())
-    entries = {w.encode(): merger.encode(f" {w}") for w in ("the", "a", "ingthe")}
+    entries = {w.encode(): np.frombuffer(merger.encode(f" {w}"), np.int32).tolist() for w in ("the", "a", "ingthe")}
     encoder = bpe_transducer.Encoder(merger, bpe_transducer.Lexicon(bpe_transducer.compile_lexicon(entries)))
     texts = random_texts(3000)
     for text, ids in zip(texts, encoder.encode(texts)):
