@@ -279,8 +279,18 @@ def quality_suite(
         F.count_if(F.col("promotions") > PROMOTION_LIMIT).alias("pawn_promotion_limit_total"),
         F.count_if(F.col("mates") > MATE_LIMIT).alias("one_checkmate_per_game"),
     )
-    for name in ("capture_limit_total", "castling_limit_total", "pawn_promotion_limit_total", "one_checkmate_per_game"):
-        parts.append(_single("stg__chess_moves", name, None, "error", limits.select(F.col(name).alias("failures"))))
+    # One row with four counts becomes four report rows, so the moves are aggregated once for all.
+    reports = [
+        F.struct(
+            F.lit("stg__chess_moves").alias("model"),
+            F.lit(name).alias("test"),
+            F.lit(None).cast("string").alias("column_name"),
+            F.lit("error").alias("severity"),
+            F.col(name).cast("bigint").alias("failures"),
+        )
+        for name in limits.columns
+    ]
+    parts.append(limits.select(F.inline(F.array(*reports))))
     parts.append(
         _single(
             "stg__chess_moves", "capture_limit_per_player", "player", "error",

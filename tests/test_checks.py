@@ -1,6 +1,7 @@
 """Every check gets an input that must pass and one that must fail. The move rows are
 made up for the tests."""
 
+from plyframe import jobs
 from plyframe import schemas as S
 from plyframe.operators import checks as C
 from plyframe.plans import quality, staging
@@ -115,3 +116,29 @@ def test_quality_suite_has_68_tests(spark, sf01):
     assert {r.status for r in report} <= {"pass", "warn", "fail"}
     eq = [r for r in report if r.test == "equal_rowcount"][0]
     assert eq.status == "fail"
+
+
+def test_quality_suite_counts_the_failures_of_small_tables(spark, tmp_path):
+    games = [(1, "Blitz", "1-0", None, "A", "Normal", False), (1, "Blitz", "1-0", None, "B", "Normal", False),
+             (2, None, "0-1", None, "A", "Normal", False), (3, "Rapid", "*", None, "A", None, None)]
+    rows = [plain(2, n, move="O-O", castling=1, piece=1) for n in range(1, 5)]
+    rows += [plain(2, 5, move="Qh4#", piece=2, pos=2), plain(2, 6, move="Qh5#", piece=2, pos=2), plain(2, 7, player=3)]
+    rows += [plain(9, 1), plain(9, 2, move=None)]
+    spark.createDataFrame(games, S.CHESS_GAMES).write.parquet(f"{tmp_path}/chess_games.parquet")
+    moves_df(spark, rows).write.parquet(f"{tmp_path}/chess_moves.parquet")
+    report = jobs.quality_suite(spark, str(tmp_path)).collect()
+    failures = {(r.test, r.column_name): r.failures for r in report if r.model in ("stg__chess_games", "stg__chess_moves") and r.failures}
+    assert failures == {
+        ("unique", "game_id"): 1,
+        ("not_null", "event"): 1,
+        ("not_null", "tournament"): 1,
+        ("accepted_values", "event"): 1,
+        ("accepted_values", "result"): 1,
+        ("accepted_values", "player"): 1,
+        ("first_move_by_king_queen_rook_or_bishop", "piece_name"): 1,  # a game that begins with castling
+        ("not_null", "move"): 1,
+        ("relationships", "game_id"): 1,
+        ("castling_limit_total", None): 1,
+        ("one_checkmate_per_game", None): 1,
+        ("checkmate_is_last_move", None): 1,
+    }
