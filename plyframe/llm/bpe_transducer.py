@@ -20,7 +20,6 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,7 +28,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import char_range
+from plyframe.llm.text import char_range, kept
 
 BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER, NUMBER = char_range("L"), char_range("N")
@@ -44,7 +43,7 @@ LOOSE_BLANK = re.compile(rf" (?:[{BLANK}]|\Z)")
 MIN_SHARE = 2e-6
 LONGEST_WORD = 48
 COUNTED_WORDS = 400_000
-CACHED_PIECES = 800_000
+CACHED_PIECES = 600_000
 SLICE_CHARS = 2_000_000
 
 
@@ -126,11 +125,6 @@ class Vocabulary:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
-def vocabulary(content: str) -> Vocabulary:
-    return Vocabulary(content)
-
-
 class Lexicon:
     """A minimal acyclic transducer from words to token ids, in one flat array.
 
@@ -281,9 +275,8 @@ class Encoder:
         return out
 
 
-@lru_cache(maxsize=1)
 def encoder(content: str, lexicon: str) -> Encoder:
-    return Encoder(vocabulary(content), Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
+    return Encoder(Vocabulary(content), Lexicon(np.load(SparkFiles.get(lexicon), mmap_mode="r")))
 
 
 def slices(texts: pa.Array) -> Iterator[list[str]]:
@@ -310,7 +303,7 @@ def encode(
     lexicon = build_lexicon(docs, vocabulary_file, text_col)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(content.value, lexicon)
+        words = kept(("encoder", lexicon), lambda: encoder(content.value, lexicon))
         for batch in batches:
             done = 0
             for texts in slices(batch.column(1)):
@@ -333,7 +326,7 @@ def decode(encoded: DataFrame, vocabulary_file: str) -> DataFrame:
         content = encoded.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(content.value)
+        words = Vocabulary(content.value)
         for batch in batches:
             texts = [words.decode(ids.as_py() or []) for ids in batch.column(1)]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column(0), "text": pa.array(texts, pa.string())})

@@ -13,24 +13,23 @@ from __future__ import annotations
 
 import math
 import re
+import uuid
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import char_range, map_rows
+from plyframe.llm.text import char_range, kept, map_rows
 from plyframe.sources.tables import materialize, release
 
 WORDS = re.compile(f"[{char_range('L')}]+")
 LONGEST_GRAM = 4
 MIN_SHARE = 1e-5
 UNDETERMINED = "und"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 400_000
 
 COUNTS = "lang string, size int, entry string, n long"
 
@@ -147,12 +146,6 @@ class LanguageModel:
         return self.languages[best], float(chances[best] / chances.sum())
 
 
-@lru_cache(maxsize=2)
-def model_in(shared: Broadcast) -> LanguageModel:
-    """The model, with the words that it has scored, kept as long as the Python process."""
-    return LanguageModel(shared.value)
-
-
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> list[tuple]:
     """The entries of a ``LanguageModel`` from documents whose language is known.
 
@@ -163,8 +156,8 @@ def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -
     words = materialize(words, "language-words")
     letters = words.mapInArrow(count_grams, COUNTS).groupBy("lang", "size", "entry").agg(F.sum("n").alias("n"))
     letters = materialize(letters, "language-letters")
-    kept = frequent(words).unionByName(frequent(letters))
-    entries = [tuple(row) for row in kept.select("lang", "size", "entry", "n", "total").collect()]
+    known = frequent(words).unionByName(frequent(letters))
+    entries = [tuple(row) for row in known.select("lang", "size", "entry", "n", "total").collect()]
     release(words)
     release(letters)
     return entries
@@ -177,10 +170,10 @@ def identify(docs: DataFrame, entries: list[tuple], passed: list[str] | None = N
     A text that is null or has no letter is ``und`` with score 0, as is every text under an empty
     model. Among equal scores the first language in alphabetical order wins.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(entries)
+    shared, run = docs.sparkSession.sparkContext.broadcast(entries), uuid.uuid4().hex
 
     def rows():
-        return model_in(shared).predict
+        return kept(("language", run), lambda: LanguageModel(shared.value)).predict
 
     return map_rows(docs, [text_col], "lang_pred string, score double", rows, passed or ["doc_id"])
 

@@ -29,6 +29,20 @@ def char_range(*kinds: str) -> str:
     return "".join(ranges)
 
 
+# What the last task of this worker process has built: its key and the object.
+_kept: list = [None, None]
+
+
+def kept(key: tuple, make: Callable[[], object]) -> object:
+    """The object that ``make`` builds for ``key``, with all that it remembers, for later tasks of the
+    same worker process. Only the latest is kept, so a process that serves several operators in turn
+    never holds the caches of more than one."""
+    if _kept[0] != key:
+        _kept[:] = None, None
+        _kept[:] = key, make()
+    return _kept[1]
+
+
 def map_rows(
     frame: DataFrame, inputs: list[str], schema: str, rows: Callable[[], Callable[..., tuple]], passed: list[str]
 ) -> DataFrame:

@@ -14,12 +14,11 @@ from __future__ import annotations
 
 import heapq
 import re
-from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import char_range, map_texts
+from plyframe.llm.text import char_range, kept, map_texts
 
 SPACE = "▁"
 LETTER = char_range("L")
@@ -110,9 +109,8 @@ class WordCounts(dict):
         return n
 
 
-@lru_cache(maxsize=2)
 def pair_merger(model: bytes) -> PairMerger:
-    """The merger for a SentencePiece BPE model, kept with its parts as long as the Python process."""
+    """The merger for a SentencePiece BPE model."""
     import sentencepiece
 
     vocabulary = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -140,7 +138,7 @@ def count_tokens(
         model = f.read()
 
     def rows():
-        merger = pair_merger(model)
+        merger = kept(("pieces", model), lambda: pair_merger(model))
 
         def row(text):
             return len(text.encode()) if text else 0, merger.count(text)
