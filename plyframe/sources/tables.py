@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from plyframe.session import run_folder
 
 # Folders of the intermediate results that this process has written and not yet removed.
+_folders: set[str] = set()
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -31,6 +32,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = run_folder(df.sparkSession, purpose)
     df.write.mode("overwrite").parquet(path)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders.add(path)
     _written[out] = path
     return out
 
@@ -43,8 +45,18 @@ def _place(spark: SparkSession, path: str):
 
 def release(df: DataFrame) -> None:
     """Remove the files behind a result of ``materialize`` that no plan will read again."""
-    place, files = _place(df.sparkSession, _written.pop(df))
+    path = _written.pop(df)
+    place, files = _place(df.sparkSession, path)
     files.delete(place, True)
+    _folders.discard(path)
+
+
+def release_all(spark: SparkSession) -> None:
+    """Remove every intermediate result that this process still keeps, once no result that was made
+    from them is read any more."""
+    while _folders:
+        place, files = _place(spark, _folders.pop())
+        files.delete(place, True)
 
 
 def replace_files(df: DataFrame, path: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rows import raw_row
 
 from plyframe import schemas as S
-from plyframe.operators import graph, ids, sessions, sketches
+from plyframe.operators import graph, ids, sessions
 from plyframe.plans import publish, warehouse
 from plyframe.sources import csv_io
 
@@ -216,3 +216,15 @@ def test_raw_tables_keep_their_declared_types(spark, sf001):
     assert kinds["ingested_at"] == "timestamp" and kinds["source_line"] == "bigint" and kinds["Event"] == "string"
     for job in (jobs.preview_rows, jobs.landing_audit, jobs.upsert_landed_games):
         assert "timestamp_ntz" not in dict(job(spark, sf001).dtypes).values()
+
+
+def test_intermediate_results_can_be_removed(spark, tmp_path):
+    from plyframe.sources import tables
+
+    one, two = (tables.materialize(spark.range(3).withColumn("x", F.lit(i)), f"removal-{i}") for i in (1, 2))
+    folders = [f.removeprefix("file:").rsplit("/", 1)[0] for f in (one.inputFiles()[0], two.inputFiles()[0])]
+    folders = [f.replace("//", "/").replace("//", "/") for f in folders]
+    tables.release(one)
+    assert not os.path.exists(folders[0]) and os.path.exists(folders[1])
+    tables.release_all(spark)
+    assert not os.path.exists(folders[1])
