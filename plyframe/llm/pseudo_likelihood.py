@@ -1,25 +1,34 @@
 """Masked pseudo-likelihood: how well a small network predicts each word from both of its sides.
 
 The network sees the ``REACH`` symbols before and after a position, never the one in it, and gives
-the chance of every symbol there. A document's score is the sum of the log chances of its symbols.
+the chance of every symbol there. Symbols are the most frequent words of the corpus; rarer words
+share a symbol with those that end alike.
 
-Symbols are the most frequent words of the corpus; rarer words share a symbol with those that end
-alike. Every document takes part in the training: each Spark task trains on masked positions of its
+The chance of a word is that of its symbol times the word's share among all words of the symbol, as
+counted over the corpus. A document's score is the sum of the log chances of its words. Tasks receive
+the counts of at most ``KNOWN_WORDS`` words; those of all others are joined to the documents.
+
+Every document takes part in the training: each Spark task trains on masked positions of its
 own documents, starting from the same weights, and the weights of all tasks are averaged by the
 number of positions behind them before the next round begins.
 """
 
 from __future__ import annotations
 
+import uuid
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plyframe.llm.text import kept
+from plyframe.sources.tables import materialize, release
+
 SYMBOLS = 512
 ENDINGS = 128
 WORDS = SYMBOLS - ENDINGS - 1  # symbol 0 stands for what lies beyond a text's ends
@@ -31,11 +40,29 @@ ROUNDS = 2
 STEP = 512
 SLICE_WORDS = 200_000
 COUNTED_WORDS = 500_000
+KNOWN_WORDS = 400_000
 
 SHAPES = {"inputs": (2 * REACH, SYMBOLS, HIDDEN), "inner": (HIDDEN,), "outputs": (HIDDEN, SYMBOLS), "base": (SYMBOLS,)}
 OFFSETS = [d for d in range(-REACH, REACH + 1) if d]
 
 
+class Model(NamedTuple):
+    """What ``score`` needs: the words with a symbol of their own, the network's weights, how many words
+    each shared symbol stands for, the most frequent of those words (joined by blanks) with their
+    counts, and a table (word, n) of the others that occur more than once."""
+
+    words: list[bytes]
+    weights: np.ndarray
+    totals: np.ndarray
+    known: bytes
+    counts: np.ndarray
+    others: DataFrame
+
+
+def shared_symbol(word: bytes) -> int:
+    return 1 + zlib.crc32(word[-2:]) % ENDINGS
+
+
 class Alphabet(dict):
     """Maps a word to its symbol."""
 
@@ -43,7 +70,7 @@ class Alphabet(dict):
         super().__init__({w: 1 + ENDINGS + i for i, w in enumerate(words)})
 
     def __missing__(self, word: bytes) -> int:
-        symbol = 1 + zlib.crc32(word[-2:]) % ENDINGS
+        symbol = shared_symbol(word)
         if len(self) < COUNTED_WORDS:
             self[word] = symbol
         return symbol
@@ -58,6 +85,29 @@ class Alphabet(dict):
         return np.array(row, np.int32), np.array([*starts, len(row)])
 
 
+class Lexicon(Alphabet):
+    """Maps a word to a code: its symbol, or a number from ``SYMBOLS`` on for a known word that shares one.
+
+    ``symbols`` and ``shares`` have the symbol and the log share within it for each code. A word that is
+    not known counts as one that occurs once, and is appended to ``unknown``.
+    """
+
+    def __init__(self, words: list[bytes], totals: np.ndarray, known: bytes, counts: np.ndarray):
+        super().__init__(words)
+        rarer = known.split()
+        self.update(zip(rarer, range(SYMBOLS, SYMBOLS + len(rarer))))
+        self.symbols = np.append(np.arange(SYMBOLS), list(map(shared_symbol, rarer))).astype(np.int32)
+        once = np.zeros(SYMBOLS)
+        once[1 : ENDINGS + 1] = -np.log(totals + 1)
+        self.shares = once[self.symbols]
+        self.shares[SYMBOLS:] += np.log(counts)
+        self.unknown: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.unknown.append(word)
+        return shared_symbol(word)
+
+
 class Network:
     """Window network: the embeddings of the neighbours add up, one hidden layer, one softmax."""
 
@@ -146,15 +196,40 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield flush()
 
 
-def train(docs: DataFrame, text_col: str = "text") -> tuple[list[bytes], np.ndarray]:
-    """The frequent words and the network's weights, learned from all documents.
-
-    What comes back to the driver is one row per weight, whatever the number of documents. Empty and
-    null texts teach nothing; without any words the weights stay as they begin.
+def count_shares(counts: DataFrame, words: dict[bytes, int]) -> tuple[np.ndarray, bytes, np.ndarray, DataFrame]:
+    """The last four parts of a ``Model``, from the counts of all words and those with their own symbol."""
+    ending = F.pmod(F.crc32(F.substring("word", -2, 2)), F.lit(ENDINGS)).alias("ending")
+    totals = np.zeros(ENDINGS)
+    for ending, n in counts.groupBy(ending).agg(F.sum("n")).collect():
+        totals[ending] = n
+    for word, n in words.items():
+        totals[shared_symbol(word) - 1] -= n
+    # Counts in steps of nine percent, at most 512 of them: the lowest from which on few enough words remain.
+    level = F.floor(F.log2("n") * 8)
+    least, room = 512, KNOWN_WORDS
+    for step, size in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            break
+        least = step
+    known = counts.where(level >= least).toArrow()
+    rarer = [(w, n) for w, n in zip(*(known.column(c).to_pylist() for c in ("word", "n"))) if w not in words]
+    others = materialize(counts.where((level < least) & (F.col("n") > 1)), "likelihood-others")
+    return totals, b" ".join(w for w, _ in rarer), np.array([n for _, n in rarer], np.int64), others
+
+
+def train(docs: DataFrame, text_col: str = "text") -> Model:
+    """The network's weights and the words' shares, learned from all documents.
+
+    What comes back to the driver is one row per weight and per known word, whatever the number of
+    documents. Empty and null texts teach nothing; without any words the weights stay as they begin.
     """
     texts = docs.select(F.col(text_col).alias("text")).dropna()
     counts = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    words = [bytes(r.word) for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()]
+    counts = materialize(counts, "likelihood-words")
+    frequent = {bytes(r.word): r.n for r in counts.orderBy(F.desc("n"), "word").limit(WORDS).collect()}
+    words, shares = list(frequent), count_shares(counts, frequent)
+    release(counts)
     spark = docs.sparkSession
     weights = Network().flat
     for turn in range(ROUNDS):
@@ -183,39 +258,56 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[list[bytes], np.ndar
         mean = models.groupBy("place").agg((F.sum("weighted") / F.sum("learned")).alias("weight")).toPandas()
         if len(mean):
             weights = mean.sort_values("place")["weight"].to_numpy(np.float32)
-    return words, weights
+    return Model(words, weights, *shares)
 
 
-def score(
-    docs: DataFrame, model: tuple[list[bytes], np.ndarray], id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, log_likelihood, per_word) of every document.
 
     ``log_likelihood`` is the sum over all words of the text, 0 for a null or empty one, whose
-    ``per_word`` is null. Equal texts get equal scores up to rounding.
+    ``per_word`` is null. A word that the model has not seen counts like one that it has seen once.
+    Equal texts get equal scores up to rounding.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.words, *model[2:5]))
+    name = uuid.uuid4().hex
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        alphabet, network = Alphabet(shared.value[0]), Network(shared.value[1])
+        lexicon = kept(("likelihood", name), lambda: Lexicon(*shared.value[1:]))
+        network = Network(shared.value[0])
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column(1)):
-                row, starts = alphabet.line_up(texts)
+            for texts in text_slices(batch.column(2)):
+                lexicon.unknown.clear()
+                codes, starts = lexicon.line_up(texts)
+                row = lexicon.symbols[codes]
                 sums = np.zeros(len(row) + 1)
                 at = np.flatnonzero(row)
-                sums[at + 1] = network.log_chances(row, at)
+                sums[at + 1] = network.log_chances(row, at) + lexicon.shares[codes[at]]
                 sums = np.cumsum(sums)
+                unknown_at = np.flatnonzero((codes > 0) & (codes <= ENDINGS))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, len(texts)),
+                        batch.column(1).slice(done, len(texts)),
                         pa.array(np.diff(starts) - REACH),
                         pa.array(np.diff(sums[starts])),
+                        pa.ListArray.from_arrays(
+                            pa.array(np.searchsorted(unknown_at, starts), pa.int32()), pa.array(lexicon.unknown, pa.binary())
+                        ),
                     ],
-                    names=["doc_id", "n_words", "log_likelihood"],
+                    names=["place", "doc_id", "n_words", "log_likelihood", "unknown"],
                 )
                 done += len(texts)
 
-    picked = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    scored = picked.mapInArrow(run, "doc_id long, n_words long, log_likelihood double")
-    return scored.withColumn("per_word", F.try_divide("log_likelihood", "n_words"))
+    picked = docs.select(
+        F.monotonically_increasing_id().alias("place"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
+    )
+    made = "place long, doc_id long, n_words long, log_likelihood double, unknown array<binary>"
+    scored = materialize(picked.mapInArrow(run, made), "likelihood-scores")
+    # Words that occur once add nothing to what they count for already.
+    more = scored.select("place", F.explode("unknown").alias("word")).join(model.others, "word")
+    more = more.groupBy("place").agg(F.sum(F.log("n")).alias("more"))
+    total = F.col("log_likelihood") + F.coalesce("more", F.lit(0.0))
+    return scored.join(more, "place", "left").select(
+        "doc_id", "n_words", total.alias("log_likelihood"), F.try_divide(total, "n_words").alias("per_word")
+    )

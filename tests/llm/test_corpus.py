@@ -165,6 +165,24 @@ def test_shuffled_words_score_lower(spark):
     assert rows[1].log_likelihood > rows[2].log_likelihood + 100
 
 
+@pytest.mark.parametrize("known", [pseudo_likelihood.KNOWN_WORDS, 500, 0])
+def test_rare_words_are_scored_as_words(spark, monkeypatch, known):
+    monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", known)
+    # Made-up words: 400 frequent ones, then 300 that occur two to four times and end alike.
+    often = [f"often{i}" for i in range(400)] * 9
+    rare = [f"rare{i}xy" for i in range(300) for _ in range(2 + i % 3)]
+    docs = spark.createDataFrame([(1, " ".join(often)), (2, " ".join(rare)), (3, "oncexy")], "doc_id long, text string")
+    model = pseudo_likelihood.train(docs)
+    texts = ["often1 rare2xy often3", "often1 rare0xy often3", "often1 oncexy often3", "often1 junkxy often3"]
+    # The same id twice: rows are scored one by one.
+    rows = pseudo_likelihood.score(spark.createDataFrame([(len(t), t) for t in texts], "doc_id long, text string"), model)
+    found = sorted((r.log_likelihood for r in rows.collect()), reverse=True)
+    assert len(found) == 4
+    assert math.isclose(found[0] - found[1], math.log(4 / 2), abs_tol=1e-4)
+    assert math.isclose(found[1] - found[2], math.log(2), abs_tol=1e-4)
+    assert math.isclose(found[2], found[3], abs_tol=1e-4)
+
+
 def test_scores_of_odd_and_no_documents(spark):
     docs = odd_documents(spark)
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
