@@ -10,6 +10,10 @@ A shard holds the distinct runs of windows with its anchors and how often each o
 automaton tells for every position how long the longest ending is that occurs twice or more (the
 matching statistic), and spans that reach the window's length are removed. Shards are built where
 their rows lie instead of being broadcast, since repeated text grows with the corpus.
+
+A sentence that many documents share in different surroundings gives its anchor a new run in each of
+them. An anchor with more than a tenth of a shard's words goes to no shard: its windows are dealt
+again by the hash of all their words, and counted.
 """
 
 from __future__ import annotations
@@ -152,6 +156,20 @@ def cut(text: str, spans: Iterable[tuple[int, int]]) -> tuple[str, int]:
     return "".join([*kept, text[at:]]), int((gone[1::2] - gone[::2]).sum())
 
 
+def counted_spans(passages: DataFrame, window: int) -> DataFrame:
+    """(anchor, passage, start, end) like those of ``repeated_spans``, by counting equal windows in Spark."""
+    starts = F.sequence(F.lit(0), F.col("words") - window)
+    marks = F.transform(starts, lambda at: F.xxhash64(F.substring("letters", 8 * at + 1, F.lit(8 * window))))
+    windows = passages.select("anchor", "passage", "times", F.posexplode(marks).alias("start", "mark"))
+    twice = windows.groupBy("anchor", "mark").agg(F.sum("times").alias("n")).where("n > 1").select("anchor", "mark")
+    # Written apart from the join, so that Spark can split the rows of a very common window there.
+    found = windows.join(materialize(twice, "repeats-windows"), ["anchor", "mark"])
+    # All windows of a passage contain its anchor, so those found overlap and make one span.
+    return found.groupBy("anchor", "passage").agg(
+        F.min("start").cast("long").alias("start"), (F.max("start") + window).cast("long").alias("end")
+    )
+
+
 def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, spans) of the documents in which words are to be removed; spans count words."""
 
@@ -198,11 +216,15 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     release(runs)
     release(twice)
     distinct = materialize(
-        placed.groupBy("anchor", "passage").agg(F.count("*").alias("times"), F.first("letters").alias("letters")),
+        placed.groupBy("anchor", "passage")
+        .agg(F.count("*").alias("times"), F.first("letters").alias("letters"))
+        .withColumn("words", (F.octet_length("letters") / 8).cast("int")),
         "repeats-distinct",
     )
-    words = distinct.agg(F.sum(F.octet_length("letters") / 8)).first()[0] or 0
+    words = distinct.agg(F.sum("words")).first()[0] or 0
     shards = int(words // SHARD_WORDS) + 1
+    sizes = distinct.groupBy("anchor").agg(F.sum("words").alias("size"))
+    large = materialize(sizes.where(F.col("size") > SHARD_WORDS // 10).select("anchor"), "repeats-large")
 
     def match(table: pa.Table) -> pa.Table:
         letters = [np.frombuffer(x, np.uint64).tolist() for x in table.column("letters").to_pylist()]
@@ -214,12 +236,16 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
         )
 
     spans = (
-        distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+        distinct.join(F.broadcast(large), "anchor", "left_anti")
+        .drop("words")
+        .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(match, "anchor long, passage long, start long, end long")
     )
+    spans = spans.unionByName(counted_spans(distinct.join(F.broadcast(large), "anchor", "left_semi"), window))
     spans = materialize(spans, "repeats-spans")
     release(distinct)
+    release(large)
     return (
         placed.drop("letters")
         .join(spans, ["anchor", "passage"])

@@ -148,3 +148,21 @@ def test_low_variety_texts(spark):
     for window in (7, 35):
         rows = substring_dedup.remove_repeats(docs, window).collect()
         assert {r.doc_id: r.text.split() for r in rows} == plain_removal(texts, window)
+
+
+def test_a_sentence_in_many_surroundings_overfills_no_automaton(spark, monkeypatch):
+    find = substring_dedup.repeated_spans
+
+    def bounded(passages, window):
+        assert sum(len(letters) for letters, _ in passages) <= 3000
+        return find(passages, window)
+
+    monkeypatch.setattr(substring_dedup, "SHARD_WORDS", 1000)
+    monkeypatch.setattr(substring_dedup, "repeated_spans", bounded)
+    sentence = prose(0, 30)
+    texts = {i: f"{prose(2 * i + 1, 40)} {sentence} {prose(2 * i + 2, 40)}" for i in range(300)}
+    texts |= {i: f"{prose(i, 50)} {sentence} {prose(9999, 3 + i % 9)} {prose(-i, 20)}" for i in range(1000, 1030)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = substring_dedup.remove_repeats(docs).collect()
+    assert {r.doc_id: r.text.split() for r in rows} == plain_removal(texts, 35)
+    assert 0 < sum(r.n_removed > 0 for r in rows) < 31
