@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder), works on all documents that the one before it kept, and
 returns them with the columns of the documents table; the last one returns token ids.
+
+Ids may be null or stand in several rows. The first stage therefore gives every row a key, which is
+written with its result; the two stages that compare documents go by it, and the second of them drops it.
 """
 
 from __future__ import annotations
@@ -13,27 +16,32 @@ from plyframe.llm import bpe_transducer, language_id, simhash_tiles, source_mixi
 from plyframe.llm.queries import tokenizer_file
 from plyframe.sources.tables import materialize
 
+ROW_KEY = "row_key"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter. A document that came
     without a language label gets the predicted one."""
     found = language_id.identify(docs, language_id.train(docs), docs.columns)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
+        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns],
+        F.monotonically_increasing_id().alias(ROW_KEY),
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash_tiles.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep one row of each group of near copies: the one with the smallest id, null ids last."""
+    groups = simhash_tiles.near_duplicates(docs, id_col=ROW_KEY)
+    named = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(docs.select(ROW_KEY, "doc_id"), ROW_KEY)
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW_KEY)).alias("first")
+    return docs.join(named.groupBy("component_id").agg(first).select(f"first.{ROW_KEY}"), ROW_KEY, "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in several places out of the texts; drop documents of which nothing is left."""
-    cut = substring_dedup.remove_repeats(docs, passed=docs.columns)
+    cut = substring_dedup.remove_repeats(docs, passed=docs.columns, id_col=ROW_KEY)
     return cut.where("n_removed = 0 or n_removed < n_words").select(
-        *[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
+        *[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns if c != ROW_KEY]
     )
 
 
