@@ -21,9 +21,9 @@ ROW_KEY = "row_key"
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter. A document that came
-    without a language label gets the predicted one."""
+    without a language label gets the predicted one, which is ``und`` if no document has a label."""
     found = language_id.identify(docs, language_id.train(docs), docs.columns)
-    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(
+    return found.where((F.col("lang_pred") != language_id.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(
         *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns],
         F.monotonically_increasing_id().alias(ROW_KEY),
     )

@@ -17,3 +17,9 @@ def test_repeated_rows_and_null_ids_keep_one_copy(spark):
     assert docs.columns == DOCS.names and set(columns) > set(DOCS.names)
     kept = sorted((r.doc_id or 0, r.text) for r in docs.collect())
     assert kept == sorted([(5, long), (6, short), (0, prose(4, 70)), (0, prose(5, 70)), (8, copied)])
+
+
+def test_texts_stay_when_no_document_has_a_language(spark):
+    rows = [(i, text, None, "web", "x", None, None) for i, text in enumerate(["some words", "12 34", None, "漢字"])]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, DOCS), "").collect()
+    assert {(r.doc_id, r.lang) for r in kept} == {(0, "und"), (3, "und")}
