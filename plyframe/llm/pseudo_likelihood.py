@@ -8,8 +8,8 @@ The chance of a word is that of its symbol times the word's share among all word
 counted over the corpus. A document's score is the sum of the log chances of its words. Tasks receive
 the counts of at most ``KNOWN_WORDS`` words; those of all others are joined to the documents.
 
-Every document takes part in the training: each Spark task trains on masked positions of its
-own documents, starting from the same weights, and the weights of all tasks are averaged by the
+Every document takes part in the training: each Spark task masks and learns every
+position of its own documents, starting from the same weights, and the weights of all tasks are averaged by the
 number of positions behind them before the next round begins.
 """
 
@@ -34,8 +34,7 @@ ENDINGS = 128
 WORDS = SYMBOLS - ENDINGS - 1  # symbol 0 stands for what lies beyond a text's ends
 REACH = 3
 HIDDEN = 32
-# One position in MASK_EVERY is masked and learned from, in one of ROUNDS rounds.
-MASK_EVERY = 8
+# Every position is masked and learned from in one of ROUNDS rounds, that of its document.
 ROUNDS = 2
 STEP = 512
 SLICE_WORDS = 200_000
@@ -242,7 +241,6 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
                 for run in text_slices(batch.column(0)):
                     row, _ = alphabet.line_up(run)
                     masked = rng.permutation(np.flatnonzero(row))
-                    masked = masked[: -(-len(masked) // MASK_EVERY)]
                     for i in range(0, len(masked), STEP):
                         network.learn(row, masked[i : i + STEP])
                     learned += len(masked)

@@ -165,6 +165,21 @@ def test_shuffled_words_score_lower(spark):
     assert rows[1].log_likelihood > rows[2].log_likelihood + 100
 
 
+def test_every_word_is_learned_from_once(spark, monkeypatch, tmp_path):
+    log = str(tmp_path / "learned")
+
+    class Counting(pseudo_likelihood.Network):
+        def learn(self, row, at):
+            with open(log, "a") as file:
+                file.write(f"{len(at)}\n")
+
+    monkeypatch.setattr(pseudo_likelihood, "Network", Counting)
+    docs = odd_documents(spark)
+    pseudo_likelihood.train(docs)
+    with open(log) as file:
+        assert sum(map(int, file)) == sum(len((r.text or "").encode().split()) for r in docs.collect())
+
+
 @pytest.mark.parametrize("known", [pseudo_likelihood.KNOWN_WORDS, 500, 0])
 def test_rare_words_are_scored_as_words(spark, monkeypatch, known):
     monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", known)
