@@ -17,6 +17,7 @@ from plyframe.llm import (
     source_mixing,
     substring_dedup,
     token_counts,
+    url_filters,
     vector_search,
 )
 from plyframe.sources.tables import materialize, read_table
@@ -104,3 +105,24 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
     kept = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+URL_RULES = [
+    url_filters.Rule(True, "org"),
+    url_filters.Rule(False, "example.org", "/es/"),
+    url_filters.Rule(False, "example.org", "/en/1"),
+    url_filters.Rule(True, "com", "/fr/"),
+    url_filters.Rule(False, "com", "/de/"),
+]
+# Words that give away a site of advertising, adult content, gambling, drug sales or link spam.
+BLOCKED_WORDS = ("ads", "adult", "bets", "casino", "pills", "spam")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rules or else by a list of blocked domains: those in the
+    table whose own label contains one of ``BLOCKED_WORDS``, set off by hyphens."""
+    pages = read_table(spark, folder, "pages")
+    hosts = pages.select(url_filters.host_and_path("url")[0].alias("host")).distinct()
+    listed = hosts.select(F.explode(url_filters.domains("host")).alias("domain")).distinct()
+    listed = listed.where(F.col("domain").rlike(rf"^([^.]*-)?({'|'.join(BLOCKED_WORDS)})(-[^.]*)?\."))
+    return url_filters.judge_urls(pages, URL_RULES, listed)
