@@ -2,7 +2,9 @@
 
 The network sees the ``REACH`` symbols before and after a position, never the one in it, and gives
 the chance of every symbol there. Symbols are the most frequent words of the corpus; rarer words
-share a symbol with those that end alike.
+share a symbol with those that end alike. Symbols lie in groups: the network first gives the chance of
+every group, then that of every symbol within the group of the actual one. Their product is the exact
+chance of the symbol, at the cost of two short lists instead of a long one.
 
 The chance of a word is that of its symbol times the word's share among all words of the symbol, as
 counted over the corpus. A document's score is the sum of the log chances of its words. Tasks receive
@@ -36,12 +38,21 @@ REACH = 3
 HIDDEN = 32
 # Every position is masked and learned from in one of ROUNDS rounds, that of its document.
 ROUNDS = 2
-STEP = 512
+STEP = 1024
+GROUPS = 16
+GROUP_SYMBOLS = SYMBOLS // GROUPS
 SLICE_WORDS = 200_000
 COUNTED_WORDS = 500_000
 KNOWN_WORDS = 400_000
 
-SHAPES = {"inputs": (2 * REACH, SYMBOLS, HIDDEN), "inner": (HIDDEN,), "outputs": (HIDDEN, SYMBOLS), "base": (SYMBOLS,)}
+SHAPES = {
+    "inputs": (2 * REACH, SYMBOLS, HIDDEN),
+    "inner": (HIDDEN,),
+    "groups": (HIDDEN, GROUPS),
+    "groups_base": (GROUPS,),
+    "symbols": (GROUPS, HIDDEN, GROUP_SYMBOLS),
+    "symbols_base": (GROUPS, GROUP_SYMBOLS),
+}
 OFFSETS = [d for d in range(-REACH, REACH + 1) if d]
 
 
@@ -107,56 +118,89 @@ class Lexicon(Alphabet):
         return shared_symbol(word)
 
 
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    logits -= logits.max(axis=1, keepdims=True)
+    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits
+
+
+def runs_by_group(symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts symbols of a group together, and (group, start, end) of each group there."""
+    groups = (symbols // GROUP_SYMBOLS).astype(np.int16)  # short numbers are sorted faster
+    order = np.argsort(groups, kind="stable")
+    bounds = np.searchsorted(groups[order], np.arange(GROUPS + 1)).tolist()
+    return order, [(g, i, j) for g, (i, j) in enumerate(zip(bounds, bounds[1:])) if j > i]
+
+
 class Network:
-    """Window network: the embeddings of the neighbours add up, one hidden layer, one softmax."""
+    """Window network: the embeddings of the neighbours add up, one hidden layer, a softmax over the
+    groups of symbols and one within the group."""
 
     def __init__(self, flat: np.ndarray | None = None):
         if flat is None:
             rng = np.random.default_rng(0)
-            parts = [rng.normal(0, 0.1 if len(s) > 1 else 0.0, s) for s in SHAPES.values()]
+            parts = [rng.normal(0, 0.0 if name == "inner" or name.endswith("base") else 0.1, s) for name, s in SHAPES.items()]
             flat = np.concatenate([p.ravel() for p in parts])
         self.flat = flat.astype(np.float32)
         ends = np.cumsum([int(np.prod(s)) for s in SHAPES.values()])
-        views = np.split(self.flat, ends[:-1])
-        self.inputs, self.inner, self.outputs, self.base = (v.reshape(s) for v, s in zip(views, SHAPES.values()))
-        self.squares = [np.full_like(x, 1e-6) for x in (self.inputs, self.inner, self.outputs, self.base)]
+        views = [v.reshape(s) for v, s in zip(np.split(self.flat, ends[:-1]), SHAPES.values())]
+        self.inputs, self.inner, self.groups, self.groups_base, self.symbols, self.symbols_base = views
+        # Sums of squared slopes, for the step sizes.
+        self.squares = {name: np.full(s, 1e-6, np.float32) for name, s in SHAPES.items()}
 
     def hidden(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
         total = self.inputs[0][row[at + OFFSETS[0]]]
         for table, offset in zip(self.inputs[1:], OFFSETS[1:]):
             total += table[row[at + offset]]
-        return np.tanh(total + self.inner)
+        total += self.inner
+        return np.tanh(total, out=total)
 
     def log_chances(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The log chance of the symbol at each position, given its neighbours."""
         out = np.empty(len(at), np.float32)
-        # Hidden values lie in [-1, 1]; unless the weights are huge no exponential can overflow.
-        tame = np.abs(self.outputs).sum(axis=0).max() + np.abs(self.base).max() < 80
-        for i in range(0, len(at), 512):
-            some = at[i : i + 512]
-            logits = self.hidden(row, some) @ self.outputs
-            logits += self.base
-            if not tame:
-                logits -= logits.max(axis=1, keepdims=True)
-            own = logits[np.arange(len(some)), row[some]]
-            out[i : i + 512] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+        for i in range(0, len(at), 4096):
+            some = at[i : i + 4096]
+            order, runs = runs_by_group(row[some])
+            some = some[order]
+            hidden, own = self.hidden(row, some), row[some] % GROUP_SYMBOLS
+            chances = np.empty(len(some), np.float32)
+            groups = log_softmax(hidden @ self.groups + self.groups_base)
+            for g, a, b in runs:
+                within = log_softmax(hidden[a:b] @ self.symbols[g] + self.symbols_base[g])
+                chances[a:b] = groups[a:b, g] + within[np.arange(b - a), own[a:b]]
+            out[i + order] = chances
         return out
 
+    def descend(self, name: str, part: int | slice, slope: np.ndarray, rate: float) -> None:
+        """One step of adaptive gradient descent on a part of the weights ``name``."""
+        square = self.squares[name]
+        square[part] += slope**2
+        getattr(self, name)[part] -= rate * slope / np.sqrt(square[part])
+
     def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.05) -> None:
-        """One step of adaptive gradient descent on the masked positions ``at``."""
-        hidden = self.hidden(row, at)
-        logits = hidden @ self.outputs + self.base
-        chances = np.exp(logits - logits.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        chances[np.arange(len(at)), row[at]] -= 1
-        chances /= len(at)
-        back = (chances @ self.outputs.T) * (1 - hidden**2)
-        dense = ((self.inner, back.sum(axis=0), self.squares[1]), (self.outputs, hidden.T @ chances, self.squares[2]))
-        for weight, slope, square in (*dense, (self.base, chances.sum(axis=0), self.squares[3])):
-            square += slope**2
-            weight -= rate * slope / np.sqrt(square)
-        for table, square, offset in zip(self.inputs, self.squares[0], OFFSETS):
-            seen = row[at + offset]
+        """One step on the masked positions ``at``."""
+        order, runs = runs_by_group(row[at])
+        at = at[order]
+        hidden, own = self.hidden(row, at), row[at]
+        # The slopes of the log chances: the chances, less one for what is actually there.
+        miss = np.exp(log_softmax(hidden @ self.groups + self.groups_base))
+        miss[np.arange(len(at)), own // GROUP_SYMBOLS] -= 1
+        miss /= len(at)
+        back = miss @ self.groups.T
+        for g, a, b in runs:
+            here = np.exp(log_softmax(hidden[a:b] @ self.symbols[g] + self.symbols_base[g]))
+            here[np.arange(b - a), own[a:b] % GROUP_SYMBOLS] -= 1
+            here /= len(at)
+            back[a:b] += here @ self.symbols[g].T
+            self.descend("symbols", g, hidden[a:b].T @ here, rate)
+            self.descend("symbols_base", g, here.sum(axis=0), rate)
+        back *= 1 - hidden**2
+        everything = slice(None)
+        self.descend("groups", everything, hidden.T @ miss, rate)
+        self.descend("groups_base", everything, miss.sum(axis=0), rate)
+        self.descend("inner", everything, back.sum(axis=0), rate)
+        for table, square, offset in zip(self.inputs, self.squares["inputs"], OFFSETS):
+            seen = row[at + offset].astype(np.int16)
             order = np.argsort(seen, kind="stable")
             symbols, first = np.unique(seen[order], return_index=True)
             slope = np.add.reduceat(back[order], first, axis=0)
