@@ -96,7 +96,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents in the order of a mixed stream in which no source is read more than four times."""
     docs = read_table(spark, folder, "documents")
-    plan = source_mixing.plan_mix(docs, source_mixing.word_count(), repeat_limit=4)
+    counted = token_counts.count_tokens(docs, tokenizer_file("piece_bpe_32k.model"), passed=["doc_id", "source"])
+    plan = source_mixing.plan_mix(counted, F.col("n_tokens"), repeat_limit=4)
     return source_mixing.mix_sources(docs.select("doc_id", "source"), plan)
 
 

@@ -5,8 +5,9 @@ they are) and normalised. The exponent is found by bisection: the flattest mix t
 source more often than allowed, or the one that has a given entropy.
 
 A source is then read in passes. Its documents lie in blocks, every pass reads the blocks in another
-order, and the last pass stops when the source's budget is used up. The positions of all sources
-together put every stretch of the mixed stream close to the wanted weights.
+order, and the last pass stops when the source's budget is used up. A block takes up as much of the
+mixed stream as its tokens are of all that are read of its source, and its documents are spread over
+that stretch by a hash. So each source flows evenly, and every stretch of the stream has the wanted weights.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from plyframe.sources.tables import materialize
 BLOCKS = 1024
 
 
-def word_count(text_col: str = "text") -> Column:
-    """Words of a text, none if it is null: a measure of tokens that needs no vocabulary."""
-    return F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+def text_bytes(text_col: str = "text") -> Column:
+    """UTF-8 bytes of a text, none if it is null: a measure of tokens that needs no vocabulary and suits
+    languages without blanks between words."""
+    return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
 
 
 def weights(tokens: dict[str, int], exponent: float) -> dict[str, float]:
@@ -84,8 +86,9 @@ def plan_mix(
     id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
-    """(mix_key, mix_block, weight, reads): when each block of each source is read, as an array of
-    (pass, position). At most ``BLOCKS`` rows a source, however many documents it has.
+    """(mix_key, mix_block, mix_weight, mix_reads): when each block of each source is read, as an array of
+    (pass, start, length), in shares of the mixed stream. At most ``BLOCKS`` rows a source, however many
+    documents it has.
 
     ``budget`` is in tokens. Without one every document is read at least once.
     """
@@ -105,14 +108,16 @@ def plan_mix(
         .withColumn("pass", F.explode(F.expr("sequence(0, cast(greatest(ceil(passes - 1e-9), 1) as int) - 1)")))
         .selectExpr(
             "*",
-            f"row_number() {in_order} - 1 as place",
-            f"sum(tokens) {in_order} - tokens / 2 as reached",
+            f"sum(tokens) {in_order} - tokens as before",
         )
         # A block of the last pass is read if its middle lies within what is left of the budget.
-        .where("pass + 1 <= passes + 1e-9 or reached <= (passes - pass) * total")
-        .withColumn("position", F.expr(f"(pass + place / {BLOCKS}) / greatest(passes, 1)"))
+        .where("pass + 1 <= passes + 1e-9 or before + tokens / 2 <= (passes - pass) * total")
+        # Sources without tokens are spread over the whole stream.
+        .withColumn("start", F.expr("if(total = 0, 0, (pass + before / total) / passes)"))
+        .withColumn("length", F.expr("if(total = 0, 1, tokens / total / passes)"))
     )
-    return planned.groupBy("mix_key", "mix_block", "weight").agg(F.sort_array(F.collect_list(F.struct("pass", "position"))).alias("reads"))
+    reads = F.sort_array(F.collect_list(F.struct("pass", "start", "length"))).alias("mix_reads")
+    return planned.groupBy("mix_key", "mix_block", F.col("weight").alias("mix_weight")).agg(reads)
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source_col: str = "source") -> DataFrame:
@@ -124,9 +129,10 @@ def mix_sources(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", source
     """
     keyed = docs.withColumns({"mix_key": source_key(source_col), "mix_block": block_of(id_col)})
     joined = join_small(keyed, plan, ["mix_key", "mix_block"], purpose="mix-plan")
-    return joined.withColumn("read", F.explode("reads")).select(
+    within = F.pmod(F.xxhash64(id_col, "mix_read.pass"), F.lit(1 << 30)) / float(1 << 30)
+    return joined.withColumn("mix_read", F.explode("mix_reads")).select(
         *docs.columns,
-        F.col("weight").alias("mix_weight"),
-        F.col("read.pass").alias("mix_pass"),
-        F.col("read.position").alias("mix_position"),
+        "mix_weight",
+        F.col("mix_read.pass").alias("mix_pass"),
+        F.least(F.col("mix_read.start") + F.col("mix_read.length") * within, F.lit(1.0)).alias("mix_position"),
     )

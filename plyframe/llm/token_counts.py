@@ -18,7 +18,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import char_range, kept, map_texts
+from plyframe.llm.text import char_range, kept, map_rows
 
 SPACE = "▁"
 LETTER = char_range("L")
@@ -125,9 +125,10 @@ def pair_merger(model: bytes) -> PairMerger:
 
 
 def count_tokens(
-    docs: DataFrame, model_file: str, limit: int = 4096, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, model_file: str, limit: int = 4096, passed: list[str] | None = None, text_col: str = "text"
 ) -> DataFrame:
-    """(doc_id, n_bytes, n_tokens, over_limit) of every document.
+    """(doc_id, n_bytes, n_tokens, over_limit) of every document; ``passed`` names other columns to
+    return in place of doc_id.
 
     ``model_file`` is a SentencePiece BPE model with byte fallback, identity normalisation and a
     space put before the text; the driver reads it and sends its half megabyte with the tasks.
@@ -145,5 +146,5 @@ def count_tokens(
 
         return row
 
-    counted = map_texts(docs, "n_bytes long, n_tokens long", rows, id_col, text_col)
+    counted = map_rows(docs, [text_col], "n_bytes long, n_tokens long", rows, passed or ["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -81,32 +81,38 @@ def test_exponent_meets_the_target():
     assert source_mixing.choose_exponent({"a": 5}) == 0
 
 
-def test_mix_has_the_planned_weights_in_every_stretch(spark):
-    rows = [(i, "w " * 20, "big" if i % 10 else "small") for i in range(20000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    plan = source_mixing.plan_mix(docs, source_mixing.word_count(), repeat_limit=2.5)
-    mixed = source_mixing.mix_sources(docs, plan).orderBy("mix_position").select("doc_id", "source", "mix_weight").collect()
-    assert {r.doc_id for r in mixed} == set(range(20000))
-    assert max(Counter(r.doc_id for r in mixed).values()) == 3
+@pytest.mark.parametrize("sizes", [{"big": 18000, "small": 2000}, {"big": 20000, "tiny": 40}, {"a": 300, "b": 200, "c": 100}])
+def test_mix_has_the_planned_weights_in_every_stretch(spark, sizes):
+    # Made-up texts of one to thirty words.
+    sources = [s for s, n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, "w " * (1 + i * 7 % 30), s) for i, s in enumerate(sources)], "doc_id long, text string, source string")
+    plan = source_mixing.plan_mix(docs, source_mixing.text_bytes(), repeat_limit=2.5)
+    mixed = source_mixing.mix_sources(docs, plan).collect()
+    reads = Counter(r.doc_id for r in mixed)
+    assert set(reads) == set(range(len(sources))) and max(reads.values()) <= 3
+    tenths = defaultdict(Counter)
+    for r in mixed:
+        tenths[min(9, int(10 * r.mix_position))][r.source] += len(r.text)
     weight = {r.source: r.mix_weight for r in mixed}
-    for at in range(0, len(mixed) - 4000, 4000):
-        part = mixed[at : at + 4000]
-        assert abs(sum(r.source == "small" for r in part) / len(part) - weight["small"]) < 0.05
+    assert len(tenths) == 10
+    for part in tenths.values():
+        for source, share in weight.items():
+            assert abs(part[source] / part.total() - share) < 0.02 + 2 / len(sources) ** 0.5
 
 
 def test_budget_cuts_the_last_pass(spark):
     docs = spark.createDataFrame([(i, "a b", "s") for i in range(5000)], "doc_id long, text string, source string")
-    plan = source_mixing.plan_mix(docs, source_mixing.word_count(), budget=15000)
+    plan = source_mixing.plan_mix(docs, source_mixing.text_bytes(), budget=22500)
     assert abs(source_mixing.mix_sources(docs, plan).count() - 7500) < 20
 
 
 def test_mix_of_odd_and_no_documents(spark):
     docs = odd_documents(spark)
-    mixed = source_mixing.mix_sources(docs, source_mixing.plan_mix(docs, source_mixing.word_count()))
+    mixed = source_mixing.mix_sources(docs, source_mixing.plan_mix(docs, source_mixing.text_bytes()))
     assert mixed.columns[: len(docs.columns)] == docs.columns
     assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in docs.collect()}
     none = no_documents(spark)
-    assert source_mixing.mix_sources(none, source_mixing.plan_mix(none, source_mixing.word_count())).count() == 0
+    assert source_mixing.mix_sources(none, source_mixing.plan_mix(none, source_mixing.text_bytes())).count() == 0
 
 
 def plain_nearest(vectors, queries, k):
