@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import map_texts
+from plyframe.llm.text import free_memory, map_texts
 from plyframe.operators.graph import connected_components
 from plyframe.sources.tables import materialize
 
@@ -58,7 +58,12 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, simhash) of every document."""
-    return map_texts(docs, "simhash long", lambda: lambda text: (fingerprint(text, shingle_words),), id_col, text_col)
+
+    def rows():
+        free_memory()
+        return lambda text: (fingerprint(text, shingle_words),)
+
+    return map_texts(docs, "simhash long", rows, id_col, text_col)
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray | None, radius: int) -> Iterator[tuple[int, int]]:
@@ -121,6 +126,7 @@ def simhash_links(marks: DataFrame, radius: int) -> DataFrame:
     )
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         for batch in batches:
             links = []
             for a, b in zip(batch.column(0), batch.column(1)):

@@ -27,7 +27,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plyframe.llm.text import map_rows
+from plyframe.llm.text import free_memory, map_rows
+from plyframe.operators.joins import small_side
 from plyframe.sources.tables import materialize, release
 
 WINDOW = 35
@@ -174,6 +175,7 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, spans) of the documents in which words are to be removed; spans count words."""
 
     def anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         alphabet = Letters()
         for batch in batches:
             found = [np.zeros((4, 0), np.int64)]
@@ -192,6 +194,7 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     wanted = runs.join(twice, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("runs"))
 
     def passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
         alphabet, found = Letters(), []
 
         def flush() -> pa.RecordBatch:
@@ -224,9 +227,10 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
     words = distinct.agg(F.sum("words")).first()[0] or 0
     shards = int(words // SHARD_WORDS) + 1
     sizes = distinct.groupBy("anchor").agg(F.sum("words").alias("size"))
-    large = materialize(sizes.where(F.col("size") > SHARD_WORDS // 10).select("anchor"), "repeats-large")
+    large = small_side(sizes.where(F.col("size") > SHARD_WORDS // 10).select("anchor"), purpose="repeats-large")
 
     def match(table: pa.Table) -> pa.Table:
+        free_memory()
         letters = [np.frombuffer(x, np.uint64).tolist() for x in table.column("letters").to_pylist()]
         spans = list(repeated_spans(list(zip(letters, table.column("times").to_pylist())), window))
         rows = [(i, *span) for i, own in enumerate(spans) for span in own]
@@ -236,16 +240,15 @@ def find_repeats(docs: DataFrame, window: int) -> DataFrame:
         )
 
     spans = (
-        distinct.join(F.broadcast(large), "anchor", "left_anti")
+        distinct.join(large, "anchor", "left_anti")
         .drop("words")
         .withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
         .groupBy("shard")
         .applyInArrow(match, "anchor long, passage long, start long, end long")
     )
-    spans = spans.unionByName(counted_spans(distinct.join(F.broadcast(large), "anchor", "left_semi"), window))
+    spans = spans.unionByName(counted_spans(distinct.join(large, "anchor", "left_semi"), window))
     spans = materialize(spans, "repeats-spans")
     release(distinct)
-    release(large)
     return (
         placed.drop("letters")
         .join(spans, ["anchor", "passage"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 import sys
 import unicodedata
@@ -38,11 +39,21 @@ def kept(key: tuple, make: Callable[[], object]) -> object:
     same worker process. Only the latest is kept, so a process that serves several operators in turn
     never holds the caches of more than one."""
     if _kept[0] != key:
-        _kept[:] = None, None
+        free_memory()
         _kept[:] = key, make()
     return _kept[1]
 
 
+def free_memory() -> None:
+    """Drop what earlier tasks of this worker process kept, and return freed memory to the system, which
+    Arrow's pool and the C library otherwise hold on to. Tasks that use no ``kept`` object begin with it."""
+    _kept[:] = None, None
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_rows(
     frame: DataFrame, inputs: list[str], schema: str, rows: Callable[[], Callable[..., tuple]], passed: list[str]
 ) -> DataFrame:
