@@ -9,22 +9,33 @@ written with its result; the two stages that compare documents go by it, and the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe.llm import bpe_transducer, language_id, simhash_tiles, source_mixing, substring_dedup
 from plyframe.llm.queries import tokenizer_file
 from plyframe.sources.tables import materialize
 
-ROW_KEY = "row_key"
+ROW_KEY = "pipeline_row_key"
+
+
+def set_aside(docs: DataFrame, taken: list[str]) -> DataFrame:
+    """``docs`` with the columns renamed whose names an operator takes for its own results."""
+    return docs.withColumnsRenamed({c: f"given_{c}" for c in taken if c in docs.columns})
+
+
+def put_back(column: str, taken: list[str]) -> Column:
+    return F.col(f"given_{column}").alias(column) if column in taken else F.col(column)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and texts without a letter. A document that came
     without a language label gets the predicted one, which is ``und`` if no document has a label."""
-    found = language_id.identify(docs, language_id.train(docs), docs.columns)
+    taken = ["lang_pred", "score"]
+    given = set_aside(docs, taken)
+    found = language_id.identify(given, language_id.train(docs), given.columns)
     return found.where((F.col("lang_pred") != language_id.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(
-        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else F.col(c) for c in docs.columns],
+        *[F.coalesce("lang", "lang_pred").alias("lang") if c == "lang" else put_back(c, taken) for c in docs.columns],
         F.monotonically_increasing_id().alias(ROW_KEY),
     )
 
@@ -39,15 +50,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in several places out of the texts; drop documents of which nothing is left."""
-    cut = substring_dedup.remove_repeats(docs, passed=docs.columns, id_col=ROW_KEY)
+    taken = ["n_words", "n_removed"]
+    given = set_aside(docs, taken)
+    cut = substring_dedup.remove_repeats(given, passed=given.columns, id_col=ROW_KEY)
     return cut.where("n_removed = 0 or n_removed < n_words").select(
-        *[F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns if c != ROW_KEY]
+        *[F.length("text").cast("long").alias(c) if c == "n_chars" else put_back(c, taken) for c in docs.columns if c != ROW_KEY]
     )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat documents of small sources, up to twice, so that large ones weigh less; all documents stay."""
-    plan = source_mixing.plan_mix(docs, source_mixing.word_count())
+    plan = source_mixing.plan_mix(docs, source_mixing.text_bytes())
     return source_mixing.mix_sources(docs, plan).select(*docs.columns)
 
 
