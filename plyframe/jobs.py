@@ -9,9 +9,10 @@ input folder. Running a job again replaces its outputs; a stream goes on where i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plyframe import schemas as S
-from plyframe.plans import annotated, load_job, openings, players, publish, quality, raw_reports, reports, staging, warehouse
+from plyframe.plans import annotated, community, load_job, openings, patterns, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
 from plyframe.sources.tables import materialize, read_table, replace_files, table_path
 from plyframe.session import output_folder
@@ -339,6 +340,18 @@ def opening_novelties(spark: SparkSession, folder: str) -> DataFrame:
     return openings.opening_novelties(publish.kept_landed_lines(_raw(spark, folder)))
 
 
+def results_cube(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.results_cube(publish.kept_landed_lines(_raw(spark, folder)))
+
+
+def frequent_move_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.frequent_move_patterns(publish.kept_landed_lines(_raw(spark, folder)))
+
+
+def similar_repertoires(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.similar_repertoires(_raw(spark, folder))
+
+
 # ---------------------------------------------------------------- publishing
 
 
@@ -423,5 +436,27 @@ def player_rating_history(spark: SparkSession, folder: str) -> DataFrame:
     return players.player_rating_history(_raw(spark, folder))
 
 
+def _used_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished games of two accounts, written once for jobs that read them again and again."""
+    return materialize(players.used_games(_raw(spark, folder)), "used-games")
+
+
+def form_before_game(spark: SparkSession, folder: str) -> DataFrame:
+    games = _used_games(spark, folder)
+    return community.form_before_game(games, players.rating_history(games))
+
+
+def player_prestige(spark: SparkSession, folder: str) -> DataFrame:
+    return community.player_prestige(_used_games(spark, folder))
+
+
+def steps_to_champion(spark: SparkSession, folder: str) -> DataFrame:
+    return community.steps_to_champion(_used_games(spark, folder))
+
+
+def player_cores(spark: SparkSession, folder: str) -> DataFrame:
+    return community.player_cores(_raw(spark, folder).select(F.col("White").alias("white"), F.col("Black").alias("black")))
+
+
 def result_predictor(spark: SparkSession, folder: str) -> DataFrame:
     return players.result_predictor(_raw(spark, folder))

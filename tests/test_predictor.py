@@ -34,3 +34,11 @@ def test_result_predictor_beats_baselines(spark, sf01):
     loss = -sum(math.log(max(p_of(r), 1e-15)) for r in test) / len(test)
     prior = -sum(math.log(freq[r.Result] / n_train) for r in test) / len(test)
     assert loss < prior
+
+
+def test_a_missing_result_has_no_chance(spark, sf01):
+    from plyframe.plans.players import result_predictor
+
+    raw = spark.read.parquet(f"{sf01}/game_records.parquet").where("Result <> '1/2-1/2'")
+    rows = result_predictor(raw).collect()
+    assert rows and all(r.p_draw == 0 and abs(r.p_white_win + r.p_black_win - 1) < 1e-6 for r in rows)
