@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe import schemas as S
-from plyframe.plans import annotated, community, load_job, openings, patterns, players, publish, quality, raw_reports, reports, staging, warehouse
+from plyframe.plans import annotated, community, levels, load_job, openings, patterns, periods, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
 from plyframe.sources.tables import materialize, read_table, replace_files, table_path
 from plyframe.session import output_folder
@@ -446,6 +446,16 @@ def form_before_game(spark: SparkSession, folder: str) -> DataFrame:
     return community.form_before_game(games, players.rating_history(games))
 
 
+def rating_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return levels.rating_level_shifts(players.used_games(_raw(spark, folder)))
+
+
+def players_in_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores one summary a day and answers every period from them."""
+    path = f"{output_folder(spark, 'daily-players', folder)}/sketches"
+    return periods.players_in_any_period(replace_files(periods.daily_sketches(_raw(spark, folder)), path))
+
+
 def player_prestige(spark: SparkSession, folder: str) -> DataFrame:
     return community.player_prestige(_used_games(spark, folder))
 
