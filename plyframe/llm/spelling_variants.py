@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plyframe.llm.text import free_memory
 from plyframe.sources.tables import materialize, release
 
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
@@ -41,6 +42,7 @@ def lower_ascii(text: str) -> str:
 
 
 def count_words(batches: Iterable[pa.RecordBatch], shortest: int) -> Iterator[pa.RecordBatch]:
+    free_memory()
     seen: Counter = Counter()
 
     def flush() -> pa.RecordBatch:
@@ -135,6 +137,7 @@ def cell_of(word_col: str) -> list[Column]:
 
 def match_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word of two blocks: how many near words it has in the other, and the most frequent of them."""
+    free_memory()
     for batch in batches:
         names = ["asking", "asked", "surplus", "deficit"]
         for asking, asked, surplus, deficit in zip(*(batch.column(c).to_pylist() for c in names)):
