@@ -38,7 +38,7 @@ REACH = 3
 HIDDEN = 32
 # Every position is masked and learned from in one of ROUNDS rounds, that of its document.
 ROUNDS = 2
-STEP = 1024
+STEP = 4096
 GROUPS = 16
 GROUP_SYMBOLS = SYMBOLS // GROUPS
 SLICE_WORDS = 200_000
@@ -177,7 +177,7 @@ class Network:
         square[part] += slope**2
         getattr(self, name)[part] -= rate * slope / np.sqrt(square[part])
 
-    def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.05) -> None:
+    def learn(self, row: np.ndarray, at: np.ndarray, rate: float = 0.1) -> None:
         """One step on the masked positions ``at``."""
         order, runs = runs_by_group(row[at])
         at = at[order]
@@ -202,7 +202,9 @@ class Network:
         for table, square, offset in zip(self.inputs, self.squares["inputs"], OFFSETS):
             seen = row[at + offset].astype(np.int16)
             order = np.argsort(seen, kind="stable")
-            symbols, first = np.unique(seen[order], return_index=True)
+            seen = seen[order]
+            first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
+            symbols = seen[first]
             slope = np.add.reduceat(back[order], first, axis=0)
             square[symbols] += slope**2
             table[symbols] -= rate * slope / np.sqrt(square[symbols])
