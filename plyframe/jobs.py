@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from plyframe import schemas as S
 from plyframe.plans import annotated, community, levels, load_job, openings, patterns, periods, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
-from plyframe.sources.tables import materialize, read_table, replace_files, table_path
+from plyframe.sources.tables import materialize, read_stored, read_table, replace_files, table_path
 from plyframe.session import output_folder
+from plyframe.streaming import complete_games as stream_joins
 from plyframe.streaming import landing
 
 WAREHOUSE_DB = "marts"
@@ -401,6 +402,17 @@ def stream_load_moves(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(_run_to_table(spark, folder, "stream-load-moves", landing.start_load_moves))
 
 
+def stream_complete_games(spark: SparkSession, folder: str) -> DataFrame:
+    """Games of the warehouse tables, read as two streams, of which every ply has landed."""
+    target = landing.StreamTarget.under(output_folder(spark, "stream-complete-games", folder))
+    games, moves = (
+        stream_joins.table_stream(spark, f"{folder.rstrip('/')}/{name}*.parquet", schema)
+        for name, schema in (("chess_games", S.CHESS_GAMES), ("chess_moves", S.CHESS_MOVES))
+    )
+    landing.run(stream_joins.start_matches(games, moves, target))
+    return stream_joins.complete_games(read_stored(spark, target.output, stream_joins.MATCHES))
+
+
 def stream_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected lines go to a quarantine table; the per-file, per-rule counts are returned."""
     _run_to_table(spark, folder, "stream-quarantine", landing.start_quarantine)

@@ -108,3 +108,23 @@ def test_a_job_called_again_goes_on_from_its_checkpoint(spark, landed_files, tmp
             os.symlink(f"{root}/batch{i}", tmp_path / f"in/game_records{i}.parquet")
         counts.append(jobs.stream_load_games(spark, f"{tmp_path}/in").count())
     assert counts[0] < counts[1] == counts[2]
+
+
+def test_games_are_complete_in_any_order(spark, sf001):
+    """Moves land before and after their games, over several micro-batches and a restart."""
+    from plyframe import schemas as S
+    from plyframe.streaming import complete_games
+
+    root = tempfile.mkdtemp(prefix="two-streams-")
+    tables = {"games": (read_table(spark, sf001, "chess_games"), S.CHESS_GAMES), "moves": (read_table(spark, sf001, "chess_moves"), S.CHESS_MOVES)}
+    target = landing.StreamTarget.under(f"{root}/target")
+    for half in (0, 1):
+        for name, (table, _) in tables.items():
+            turned = half if name == "games" else 1 - half
+            part = table.where(F.pmod(F.xxhash64("game_id"), F.lit(2)) == turned)
+            part.repartition(2).write.mode("append").parquet(f"{root}/{name}")
+        streams = [complete_games.table_stream(spark, f"{root}/{name}", schema, 1) for name, (_, schema) in tables.items()]
+        landing.run(complete_games.start_matches(*streams, target))
+    got = complete_games.complete_games(spark.read.schema(complete_games.MATCHES).parquet(target.output))
+    want = jobs.stream_complete_games(spark, sf001)
+    assert want.count() and Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
