@@ -4,9 +4,9 @@ Edges are rewritten round by round until every component is a star around its sm
 each vertex links its larger neighbours to the smallest vertex it knows, then its smaller ones.
 The number of rounds grows with the logarithm of the graph's size, not with its diameter. Every
 round is written under the checkpoint root, so the plan never grows and a lost executor only
-repeats one round; a round's files go once the next one is written. Minima are partial/final
-aggregates and the joins are plain equi-joins that adaptive execution splits, so a vertex with very
-many edges does not end up in one task.
+repeats one round; a round's files go once the next one is written. Each vertex's smallest neighbour
+is written before the edges are joined with it: adaptive execution only splits joins of which both sides
+come straight from a shuffle, and so a vertex with very many edges does not end up in one task.
 """
 
 from __future__ import annotations
@@ -17,16 +17,22 @@ from pyspark.sql import functions as F
 from plyframe.sources.tables import materialize, release
 
 
-def link_larger(edges: DataFrame) -> DataFrame:
+def both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+
+
+def smallest_neighbours(edges: DataFrame) -> DataFrame:
+    """(u, low): the smallest among each vertex and its neighbours."""
+    return edges.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("low"))
+
+
+def link_larger(edges: DataFrame, low: DataFrame) -> DataFrame:
     """Link the larger neighbours of every vertex to the smallest vertex among it and its neighbours."""
-    both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("low"))
-    return both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+    return edges.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
 
 
-def link_smaller(edges: DataFrame) -> DataFrame:
+def link_smaller(edges: DataFrame, low: DataFrame) -> DataFrame:
     """Link every vertex and its smaller neighbours to the smallest of them."""
-    low = edges.groupBy("u").agg(F.min("v").alias("low"))
     rest = edges.join(low, "u").where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
     return rest.unionByName(low.withColumnRenamed("low", "v")).distinct()
 
@@ -38,8 +44,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     links = given.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct()
     state = None
     while True:
-        larger = materialize(link_larger(links), "graph-round")
-        smaller = materialize(link_smaller(larger), "graph-round")
+        low = materialize(smallest_neighbours(both_ways(links)), "graph-low")
+        larger = materialize(link_larger(both_ways(links), low), "graph-round")
+        release(low)
+        low = materialize(smallest_neighbours(larger), "graph-low")
+        smaller = materialize(link_smaller(larger, low), "graph-round")
+        release(low)
         before, state = state, smaller.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         release(larger)
         if before is not None:

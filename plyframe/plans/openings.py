@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from plyframe.functions import games as G
 from plyframe.functions import notation as N
 from plyframe.plans.publish import game_key
+from plyframe.sources.tables import materialize
 
 OPENING_PLIES = 6
 
@@ -45,6 +46,7 @@ def opening_novelties(lines: DataFrame) -> DataFrame:
 
     Every beginning of a game is one row with the game's start; the earliest start of each beginning
     is a partial/final minimum, so the moves that all games share are combined before they are moved.
+    These minima are written before the join, so that Spark can split the games that share a first move.
     """
     games = distinct_games(lines).withColumn("start_time", G.event_time("UTCDate", "UTCTime")).where("start_time is not null")
     moves = N.clean_movetext("AN")
@@ -59,7 +61,7 @@ def opening_novelties(lines: DataFrame) -> DataFrame:
         # The beginning as 128 bits; its moves are the text up to the ply's last space.
         *[F.xxhash64(F.lit(i), F.expr("substring_index(_moves, ' ', _pos + 1)"), "_pos").alias(f"h{i}") for i in (0, 1)],
     )
-    earliest = begun.groupBy("h0", "h1").agg(F.min("start_time").alias("earliest"))
+    earliest = materialize(begun.groupBy("h0", "h1").agg(F.min("start_time").alias("earliest")), "novelty-earliest")
     new = F.when(F.col("start_time") == F.col("earliest"), F.struct("ply", "move"))
     return (
         begun.join(earliest, ["h0", "h1"])

@@ -228,3 +228,24 @@ def test_intermediate_results_can_be_removed(spark, tmp_path):
     assert not os.path.exists(folders[0]) and os.path.exists(folders[1])
     tables.release_all(spark)
     assert not os.path.exists(folders[1])
+
+
+def test_a_vertex_with_most_edges_is_split(spark):
+    from plyframe.operators import graph
+    from plyframe.sources.tables import materialize
+
+    edges = materialize(spark.range(1, 60_000).selectExpr("id as u", "if(id % 3 = 0, id + 1, 0) as v").where("u <> v"), "star")
+    low = materialize(graph.smallest_neighbours(graph.both_ways(edges)), "star-low")
+    before = {c: spark.conf.get(c) for c in (
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.skewJoin.skewedPartitionFactor",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for setting, value in zip(before, ("20k", "2", "10k", "-1")):
+            spark.conf.set(setting, value)
+        joined = graph.both_ways(edges).join(low, "u")
+        joined.write.format("noop").mode("overwrite").save()
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for setting, value in before.items():
+            spark.conf.set(setting, value)
