@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plyframe import schemas as S
-from plyframe.plans import annotated, community, levels, load_job, openings, patterns, periods, players, publish, quality, raw_reports, reports, staging, warehouse
+from plyframe.plans import annotated, community, deliveries, levels, load_job, openings, patterns, periods, players, publish, quality, raw_reports, reports, staging, warehouse
 from plyframe.sources import catalog, csv_io
 from plyframe.sources.tables import materialize, read_stored, read_table, replace_files, table_path
 from plyframe.session import output_folder
@@ -74,6 +74,17 @@ def load_funnel_report(spark: SparkSession, folder: str) -> DataFrame:
     return load_job.funnel_report(_raw(spark, folder))
 
 
+def publish_checked_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The load job with the data tests before publishing; returns every game with the tests it fails."""
+    return deliveries.publish_checked_load(_raw(spark, folder), WAREHOUSE_DB, output_folder(spark, "checked-load", folder))
+
+
+def append_export_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse tables, repaired, with the games and moves of the export under fresh ids."""
+    target = output_folder(spark, "appended-warehouse", folder)
+    return deliveries.append_export(_games(spark, folder), _moves(spark, folder), _raw(spark, folder), target)
+
+
 # ---------------------------------------------------------------- warehouse repair
 
 
@@ -325,7 +336,7 @@ def approx_top_openings(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_annotated_moves(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the table of plies with engine evaluations, from the games that the load job drops."""
-    plies = annotated.annotated_plies(_raw(spark, folder)).drop("rating")
+    plies = annotated.annotated_plies(_raw(spark, folder)).select(*annotated.PLY_COLUMNS)
     return replace_files(plies, output_folder(spark, "annotated-moves", folder))
 
 
@@ -333,6 +344,14 @@ def evaluation_loss_by_rating(spark: SparkSession, folder: str) -> DataFrame:
     return annotated.evaluation_loss_by_rating(annotated.annotated_plies(_raw(spark, folder)))
 
 
+def player_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    return annotated.player_accuracy(annotated.annotated_plies(_raw(spark, folder)))
+
+
+def time_trouble(spark: SparkSession, folder: str) -> DataFrame:
+    return annotated.time_trouble(annotated.annotated_plies(_raw(spark, folder)))
+
+
 def opening_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return openings.opening_transitions(publish.kept_landed_lines(_raw(spark, folder)))
 

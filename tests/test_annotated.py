@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 from rows import raw_row
@@ -44,6 +45,60 @@ def test_loss_counts_moves_between_two_scores(spark):
     assert got == {1600: (1, 1.0), 1500: (1, 0.5)}
 
 
+def annotated_games(spark):
+    """Made-up annotated games with mates, gaps, a missing account and an unmapped event."""
+    scores = {
+        2: ["0.3", "2.30", "1.30", "0.31", "#3", "#2", "#-1", None, "5", "4.0", "5.0"],
+        3: ["1", "1.99", "#0", "-3", "#-4", "-8.5", "0.1", "-0.9"],
+        4: ["0.1", "0.2", "1.3"],
+    }
+    rows = []
+    for line, values in scores.items():
+        an = " ".join(f"{n // 2 + 1}{'. ' if n % 2 == 0 else '... '}Nf{n} " + (f"{{ [%eval {v}] }}" if v else "{ }") for n, v in enumerate(values))
+        an = an.replace("... N", ". N")
+        more = {"white": None if line == 3 else "w", "black": "b", "white_elo": 1480 + 10 * line, "black_elo": 1710}
+        event = " Blitz " if line != 4 else "Unlisted"
+        rows.append(raw_row(event, "1-0", "2021.03.01", "Open Game", "Normal", an, line=line, file="a.csv", ingested=T0, **more))
+    return records(spark, [*rows, rows[0]]), scores
+
+
+def test_time_trouble_equals_a_count_in_exact_decimals(spark):
+    raw, scores = annotated_games(spark)
+    want = {}
+    for line, values in scores.items():
+        for n in range(1, len(values)):
+            before, after = values[n - 1], values[n]
+            if None in (before, after) or "#0" in (before, after):
+                continue
+            # A mate is a number beyond all others; two mates of one side are equal.
+            old, new = (Decimal(v) if v[0] != "#" else Decimal(10**6) * (-1 if "-" in v else 1) for v in (before, after))
+            cell = want.setdefault(("Blitz" if line != 4 else None, 10 * n // len(values)), [0, 0])
+            cell[0] += 1
+            cell[1] += (old - new) * (1 if n % 2 == 0 else -1) >= 1
+    got = {(r.event, r.tenth): r for r in annotated.time_trouble(annotated.annotated_plies(raw)).collect()}
+    assert {k: [r.moves, r.mistakes] for k, r in got.items()} == want
+    assert all(r.mistake_share == r.mistakes / r.moves for r in got.values()) and sum(r.mistakes for r in got.values()) > 3
+
+
+def test_accuracy_holds_each_move_to_its_own_bucket(spark):
+    raw, scores = annotated_games(spark)
+    losses = []
+    for line, values in scores.items():
+        for n in range(1, len(values)):
+            if all(v and "#" not in v for v in values[n - 1 : n + 1]):
+                against = (float(values[n - 1]) - float(values[n])) * (1 if n % 2 == 0 else -1)
+                white = n % 2 == 0
+                account = (None if line == 3 else "w") if white else "b"
+                losses.append((account, (1480 + 10 * line) // 100 if white else 17, max(against, 0.0)))
+    usual = {b: [loss for _, other, loss in losses if other == b] for _, b, _ in losses}
+    got = {r.player: r for r in annotated.player_accuracy(annotated.annotated_plies(raw)).collect()}
+    assert set(got) == {"w", "b"}
+    for name, row in got.items():
+        own = [(b, loss) for account, b, loss in losses if account == name]
+        assert row.moves == len(own) and math.isclose(row.avg_loss, sum(loss for _, loss in own) / len(own))
+        assert math.isclose(row.expected_loss, sum(sum(usual[b]) / len(usual[b]) for b, _ in own) / len(own))
+
+
 def game(line, moves, when="10:00:00", result="1-0", opening="Open Game"):
     row = raw_row(" Blitz ", result, "2021.03.01", opening, "Normal", moves, line=line, file="a.csv", ingested=T0)
     return row | {"UTCTime": when}
