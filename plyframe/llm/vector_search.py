@@ -1,7 +1,8 @@
 """Nearest neighbours by largest inner product, as a join of blocks of vectors.
 
 Queries and candidates are cut into blocks, and every query block meets every candidate block once.
-A tile first multiplies 8-bit codes of the vectors. The parts that the codes leave out have known
+Each meeting copies both blocks, so blocks grow with the table as far as a task's memory allows. A task
+takes a pair of blocks tile by tile. A tile first multiplies 8-bit codes of the vectors. The parts that the codes leave out have known
 lengths, which bound the error of each product, so a candidate is dropped only if it cannot be
 among the nearest. What survives is computed again from the original vectors in double precision,
 and a heap for each query merges the tiles of a task. The result is exact.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -20,18 +22,23 @@ from pyspark.sql import functions as F
 
 from plyframe.sources.tables import materialize
 
+# Rows of a tile.
 QUERY_ROWS = 1024
 CANDIDATE_ROWS = 4096
+# Candidate blocks of a table, which are tasks that can run side by side, until blocks are full.
+CANDIDATE_BLOCKS = 64
+# Components of all vectors of a full block: 16 MB in double precision.
+BLOCK_NUMBERS = 2_000_000
 # Queries whose heaps a task keeps before it hands them on.
 OPEN_QUERIES = 50_000
 
 
-class Block:
-    """Vectors of one block with their 8-bit codes and the lengths that bound a product's error."""
+class Side:
+    """Vectors of one side of a tile with their 8-bit codes and the lengths that bound a product's error."""
 
-    def __init__(self, ids: pa.ListScalar, vectors: pa.ListScalar):
-        self.ids = ids.values.to_numpy(zero_copy_only=False)
-        self.vectors = vectors.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(self.ids), -1)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids = ids
+        self.vectors = vectors.astype(np.float64)
         self.scale = np.abs(self.vectors).max(axis=1) / 127
         self.codes = np.rint(self.vectors / self.scale[:, None]).astype(np.int8)
         coded = self.codes * self.scale[:, None]
@@ -39,7 +46,7 @@ class Block:
         self.coded_length = np.linalg.norm(coded, axis=1)
         self.left_out = np.linalg.norm(self.vectors - coded, axis=1)
 
-    def products(self, other: Block) -> tuple[np.ndarray, np.ndarray]:
+    def products(self, other: Side) -> tuple[np.ndarray, np.ndarray]:
         """Products of the codes with those of ``other``, scaled, and how far they may be off."""
         # Whole numbers below 2 ** 53, so floating-point multiplication gives the integer product.
         exact = np.float32 if self.codes.shape[1] * 127**2 < 1 << 24 else np.float64
@@ -50,7 +57,15 @@ class Block:
         return tile, error + 1e-9 * np.outer(self.length, other.length)
 
 
-def nearest_in_tile(queries: Block, candidates: Block, k: int, floors: np.ndarray) -> Iterator[tuple[int, list]]:
+def sides(ids: pa.ListScalar, vectors: pa.ListScalar, rows: int) -> Iterator[Side]:
+    """The vectors of a block, ``rows`` at a time."""
+    ids = ids.values.to_numpy(zero_copy_only=False)
+    vectors = vectors.values.to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+    for start in range(0, len(ids), rows):
+        yield Side(ids[start : start + rows], vectors[start : start + rows])
+
+
+def nearest_in_tile(queries: Side, candidates: Side, k: int, floors: np.ndarray) -> Iterator[tuple[int, list]]:
     """For each query its best ``(score, -vec_id)`` of the tile; ``floors`` are scores that it must reach."""
     tile, error = queries.products(candidates)
     own = queries.ids[:, None] == candidates.ids
@@ -71,15 +86,24 @@ def usable(vector: str) -> Column:
     return F.col(vector).isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def blocks(vectors: DataFrame, rows: int, name: str) -> tuple[DataFrame, int]:
-    """Vectors packed into blocks of about ``rows`` and one number of components, and how many there are."""
-    count = -(-vectors.count() // rows)
+def blocks(vectors: DataFrame, count: int, name: str) -> DataFrame:
+    """Vectors packed into ``count`` blocks for each number of components."""
     packed = (
-        vectors.groupBy(F.size("vector").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(max(1, count))).alias(name))
+        vectors.groupBy(F.size("vector").alias("dims"), F.pmod(F.xxhash64("vec_id"), F.lit(count)).alias(name))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
         .select("dims", name, F.col("rows.vec_id").alias(f"{name}_ids"), F.flatten("rows.vector").alias(f"{name}_vectors"))
     )
-    return materialize(packed, f"vectors-{name}"), max(1, count)
+    return materialize(packed, f"vectors-{name}")
+
+
+def block_counts(vectors: DataFrame) -> tuple[int, int]:
+    """How many blocks the queries and the candidates make."""
+    size = vectors.agg(
+        F.count("*").alias("rows"), F.count_if("asks").alias("queries"), F.coalesce(F.max(F.size("vector")), F.lit(1)).alias("dims")
+    ).first()
+    full = max(1, BLOCK_NUMBERS // size.dims)
+    candidate_rows = min(full, max(CANDIDATE_ROWS, size.rows // CANDIDATE_BLOCKS))
+    return max(1, -(-size.queries // full)), max(1, -(-size.rows // candidate_rows))
 
 
 def nearest(
@@ -95,10 +119,10 @@ def nearest(
     picked = embeddings.select(
         F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"), is_query.alias("asks")
     ).where(usable("vector"))
-    candidates, many = blocks(picked, CANDIDATE_ROWS, "candidate")
-    queries, few = blocks(picked.where("asks"), QUERY_ROWS, "query")
-    # Both sides name the tiles they belong to, so each tile is one key of an ordinary join.
-    tiles = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(many - 1)))).join(
+    few, many = block_counts(picked)
+    queries, candidates = blocks(picked.where("asks"), few, "query"), blocks(picked, many, "candidate")
+    # Both sides name the pairs they belong to, so each pair is one key of an ordinary join.
+    pairs = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(many - 1)))).join(
         candidates.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(few - 1)))), ["dims", "query", "candidate"]
     )
 
@@ -114,21 +138,22 @@ def nearest(
             )
 
         for batch in batches:
-            for tile in zip(*batch.columns):
-                asking, there = Block(*tile[:2]), Block(*tile[2:])
-                full = [heaps[q] for q in asking.ids.tolist()]
-                floors = np.array([h[0][0] if len(h) == k else -np.inf for h in full])
-                for row, found in nearest_in_tile(asking, there, k, floors):
-                    for entry in found:
-                        if len(full[row]) < k:
-                            heapq.heappush(full[row], entry)
-                        elif entry > full[row][0]:
-                            heapq.heapreplace(full[row], entry)
+            for pair in zip(*batch.columns):
+                there = list(sides(*pair[2:], CANDIDATE_ROWS))
+                for asking, candidates in product(sides(*pair[:2], QUERY_ROWS), there):
+                    full = [heaps[q] for q in asking.ids.tolist()]
+                    floors = np.array([h[0][0] if len(h) == k else -np.inf for h in full])
+                    for row, found in nearest_in_tile(asking, candidates, k, floors):
+                        for entry in found:
+                            if len(full[row]) < k:
+                                heapq.heappush(full[row], entry)
+                            elif entry > full[row][0]:
+                                heapq.heapreplace(full[row], entry)
                 if len(heaps) > OPEN_QUERIES:
                     yield flush()
         yield flush()
 
-    found = tiles.select("query_ids", "query_vectors", "candidate_ids", "candidate_vectors").mapInArrow(
+    found = pairs.select("query_ids", "query_vectors", "candidate_ids", "candidate_vectors").mapInArrow(
         search, "query_id long, vec_id long, score double"
     )
     return (

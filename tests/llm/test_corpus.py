@@ -123,7 +123,10 @@ def plain_nearest(vectors, queries, k):
     return out
 
 
-def test_nearest_equal_a_plain_search(spark, monkeypatch):
+@pytest.mark.parametrize("block_rows", [50, 1000])  # blocks smaller and larger than a tile
+def test_nearest_equal_a_plain_search(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(vector_search, "BLOCK_NUMBERS", 8 * block_rows)
+    monkeypatch.setattr(vector_search, "CANDIDATE_BLOCKS", 2)
     monkeypatch.setattr(vector_search, "CANDIDATE_ROWS", 64)
     monkeypatch.setattr(vector_search, "QUERY_ROWS", 16)
     rng = np.random.default_rng(1)
