@@ -121,8 +121,9 @@ def nearest(
     ).where(usable("vector"))
     few, many = block_counts(picked)
     queries, candidates = blocks(picked.where("asks"), few, "query"), blocks(picked, many, "candidate")
-    # Both sides name the pairs they belong to, so each pair is one key of an ordinary join.
-    pairs = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(many - 1)))).join(
+    # Both sides name the pairs they belong to, so each pair is one key of an ordinary join. Spark knows the size
+    # of the blocks but not of their copies, and would gather a side that seems small in the driver to broadcast it.
+    pairs = queries.withColumn("candidate", F.explode(F.sequence(F.lit(0), F.lit(many - 1)))).hint("merge").join(
         candidates.withColumn("query", F.explode(F.sequence(F.lit(0), F.lit(few - 1)))), ["dims", "query", "candidate"]
     )
 

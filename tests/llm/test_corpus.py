@@ -142,6 +142,13 @@ def test_nearest_equal_a_plain_search(spark, monkeypatch, block_rows):
     assert found == plain_nearest(vectors, range(0, 400, 5), 7)
 
 
+def test_blocks_of_vectors_do_not_pass_through_the_driver(spark):
+    table = spark.range(200).selectExpr("id as vec_id", "array(1D + id, 2D) as embedding")
+    found = vector_search.nearest(table, F.col("vec_id") % 5 == 0, k=7)
+    assert found.count() == 280
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [0.0, 2.0])], "vec_id long, embedding array<float>")
     rows = vector_search.nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
