@@ -119,6 +119,13 @@ def test_transitions_and_novelties(spark):
     assert new == {6: (1, "a"), 2: (3, "c"), 3: (8, "h"), 4: (2, "x"), 5: (None, None)}
 
 
+def test_novelties_far_into_games(spark):
+    shared = " ".join(f"m{i}" for i in range(30))
+    rows = [game(i, f"{shared} {last}".strip(), f"1{i}:00:00") for i, last in enumerate(["a b", "a c", "", "d"])]
+    new = {r.first_source_line: (r.novelty_ply, r.novelty_move) for r in openings.opening_novelties(records(spark, rows)).collect()}
+    assert new == {0: (1, "m0"), 1: (32, "c"), 2: (None, None), 3: (31, "d")}
+
+
 def test_rating_history_equals_a_fit_of_each_day(spark):
     def played(line, white, black, result, day):
         return game(line, "a b c", result=result) | {"White": white, "Black": black, "UTCDate": day}
