@@ -126,6 +126,19 @@ def test_novelties_far_into_games(spark):
     assert new == {0: (1, "m0"), 1: (32, "c"), 2: (None, None), 3: (31, "d")}
 
 
+def test_rating_history_is_the_same_in_parts(spark, monkeypatch):
+    days = [("p", "q", 1, 1.0), ("q", "r", 2, 1.0), ("r", "p", 3, 0.5), ("p", "q", 3, 0.0)]
+    games = spark.createDataFrame(days, "white string, black string, d int, white_score double").selectExpr(
+        "white", "black", "make_date(2021, 3, d) as day", "white_score"
+    )
+    whole = {(r.player, r.day): (r.games, r.rating) for r in players.rating_history(games).collect()}
+    monkeypatch.setattr(players, "DAYS_AT_ONCE", 2)
+    parts = {(r.player, r.day): (r.games, r.rating) for r in players.rating_history(games).collect()}
+    assert set(whole) == set(parts) and len(whole) == 7
+    for key, (count, rating) in whole.items():
+        assert parts[key][0] == count and math.isclose(parts[key][1], rating, abs_tol=0.05)
+
+
 def test_rating_history_equals_a_fit_of_each_day(spark):
     def played(line, white, black, result, day):
         return game(line, "a b c", result=result) | {"White": white, "Black": black, "UTCDate": day}
