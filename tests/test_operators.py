@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import random
+import time
 import tempfile
 
 import numpy as np
@@ -249,3 +250,12 @@ def test_a_vertex_with_most_edges_is_split(spark):
     finally:
         for setting, value in before.items():
             spark.conf.set(setting, value)
+
+
+def test_accounts_with_many_rivals_are_dealt_in_little_time(spark):
+    from plyframe.operators.rating import deal
+
+    sides = spark.range(60_000).selectExpr("concat('p', id % 30000) as player", "concat('r', id) as rival", "0 as at", "1L as n", "0.5D as s")
+    start = time.monotonic()
+    assert deal(sides).where("own is not null").count() == 30_000
+    assert time.monotonic() - start < 15
