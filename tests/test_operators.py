@@ -259,3 +259,23 @@ def test_accounts_with_many_rivals_are_dealt_in_little_time(spark):
     start = time.monotonic()
     assert deal(sides).where("own is not null").count() == 30_000
     assert time.monotonic() - start < 15
+
+
+def test_rating_rounds_have_few_tasks_however_many_partitions_are_set(spark, monkeypatch):
+    from plyframe.operators import rating
+
+    name, seen, write = "spark.sql.shuffle.partitions", {}, rating.materialize
+    before = spark.conf.get(name)
+
+    def noted(df, purpose):
+        seen[purpose] = int(spark.conf.get(name))
+        return write(df, purpose)
+
+    monkeypatch.setattr(rating, "materialize", noted)
+    spark.conf.set(name, "40")
+    try:
+        rating.fit_strengths(spark.createDataFrame([("a", "b", 1.0), ("b", "c", 0.5)], "w string, b string, s double"), "w", "b", "s")
+        assert seen["rating-round"] == spark.sparkContext.defaultParallelism < 40
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
