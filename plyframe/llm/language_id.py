@@ -26,6 +26,9 @@ from plyframe.llm.text import char_range, kept, map_rows
 from plyframe.sources.tables import materialize, release
 
 WORDS = re.compile(f"[{char_range('L')}]+")
+# Letters beyond U+FFFF are tried one range after the other wherever a word ends, but few texts have such characters.
+BEYOND = re.compile("[\U00010000-\U0010FFFF]")
+COMMON_WORDS = re.compile(f"[{re.split('[^\0-\uFFFF]', char_range('L'))[0]}]+")
 LONGEST_GRAM = 4
 MIN_SHARE = 1e-5
 UNDETERMINED = "und"
@@ -34,6 +37,12 @@ CACHED_WORDS = 400_000
 COUNTS = "lang string, size int, entry string, n long"
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-cased runs of letters in a text."""
+    text = text.lower()
+    return (WORDS if BEYOND.search(text) else COMMON_WORDS).findall(text)
+
+
 def grams(word: str, size: int) -> list[str]:
     """The character n-grams of a word with its edges marked; a single character has no edges."""
     marked = f" {word} " if size > 1 else word
@@ -64,7 +73,7 @@ def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for lang, text in zip(batch.column(0), batch.column(1)):
-            seen[lang.as_py()].update(WORDS.findall(text.as_py().lower()))
+            seen[lang.as_py()].update(words_of(text.as_py()))
         if sum(map(len, seen.values())) > CACHED_WORDS:
             yield from flush()
     yield from flush()
@@ -127,7 +136,7 @@ class LanguageModel:
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = WORDS.findall(text.lower()) if text else []
+        words = words_of(text) if text else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         rows = list(map(self.rows.get, words))

@@ -166,3 +166,12 @@ def test_a_sentence_in_many_surroundings_overfills_no_automaton(spark, monkeypat
     rows = substring_dedup.remove_repeats(docs).collect()
     assert {r.doc_id: r.text.split() for r in rows} == plain_removal(texts, 35)
     assert 0 < sum(r.n_removed > 0 for r in rows) < 31
+
+
+def test_words_are_the_same_with_and_without_letters_beyond_the_common_ones():
+    from plyframe.llm.language_id import WORDS, words_of
+
+    # Made-up texts: all letters and other characters up to U+FFFF, then some from beyond.
+    common = " ".join(chr(c) + chr(c + 1) for c in range(0xD7FE)) + "".join(map(chr, range(0xE000, 0x10000)))
+    for text in ("", "Ein Wort, two words; 3 Äpfel", common, common + "a𐐀b 😀c", "𝒳yz"):
+        assert words_of(text) == WORDS.findall(text.lower())
