@@ -19,12 +19,12 @@ from __future__ import annotations
 
 import uuid
 import zlib
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +42,7 @@ STEP = 4096
 GROUPS = 16
 GROUP_SYMBOLS = SYMBOLS // GROUPS
 SLICE_WORDS = 200_000
-COUNTED_WORDS = 500_000
+LOOKUP_WORDS = 1_000_000  # each run of texts has to index the known words anew
 KNOWN_WORDS = 400_000
 
 SHAPES = {
@@ -73,55 +73,77 @@ def shared_symbol(word: bytes) -> int:
     return 1 + zlib.crc32(word[-2:]) % ENDINGS
 
 
-class Alphabet(dict):
-    """Maps a word to its symbol."""
+class Alphabet:
+    """Numbers words by their symbols."""
 
     def __init__(self, words: list[bytes]):
-        super().__init__({w: 1 + ENDINGS + i for i, w in enumerate(words)})
-
-    def __missing__(self, word: bytes) -> int:
-        symbol = shared_symbol(word)
-        if len(self) < COUNTED_WORDS:
-            self[word] = symbol
-        return symbol
-
-    def line_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All texts as one row of symbols with ``REACH`` blanks around each, and where each begins."""
-        row, starts = [0] * REACH, []
-        for text in texts:
-            starts.append(len(row))
-            row.extend(map(self.__getitem__, text.encode().split()))
-            row.extend([0] * REACH)
-        return np.array(row, np.int32), np.array([*starts, len(row)])
+        self.words = pa.array(words, pa.binary())
+        self.codes = np.arange(1 + ENDINGS, 1 + ENDINGS + len(words), dtype=np.int32)
+
+    def number(self, words: pa.Array) -> np.ndarray:
+        """The code of each word; one that has none of its own gets the symbol of its ending."""
+        endings = pc.binary_slice(words, -2).dictionary_encode()
+        symbols = np.array([shared_symbol(e) for e in endings.dictionary.to_pylist()], np.int32)
+        codes = symbols[endings.indices]
+        places = pc.index_in(words, self.words)
+        own = places.is_valid().to_numpy(zero_copy_only=False)
+        codes[own] = self.codes[places.drop_null()]
+        return codes
+
+    def line_up(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """All texts as one row of symbols with ``REACH`` blanks around each, where each begins, and all words."""
+        words, ends = split_words(texts)
+        distinct = words.dictionary_encode()
+        symbols = self.number(distinct.dictionary)
+        starts = ends + REACH * np.arange(1, len(ends) + 1)
+        row = np.zeros(starts[-1], np.int32)
+        row[np.arange(len(words)) + np.repeat(starts[:-1] - ends[:-1], np.diff(ends))] = symbols[distinct.indices]
+        return row, starts, words
 
 
 class Lexicon(Alphabet):
-    """Maps a word to a code: its symbol, or a number from ``SYMBOLS`` on for a known word that shares one.
+    """Numbers words by codes: a word's symbol, or a number from ``SYMBOLS`` on for a known word that shares one.
 
     ``symbols`` and ``shares`` have the symbol and the log share within it for each code. A word that is
-    not known counts as one that occurs once, and is appended to ``unknown``.
+    not known counts as one that occurs once, and has the code of its shared symbol.
     """
 
     def __init__(self, words: list[bytes], totals: np.ndarray, known: bytes, counts: np.ndarray):
         super().__init__(words)
         rarer = known.split()
-        self.update(zip(rarer, range(SYMBOLS, SYMBOLS + len(rarer))))
+        self.words = pa.array(words + rarer, pa.binary())
+        self.codes = np.append(self.codes, np.arange(SYMBOLS, SYMBOLS + len(rarer), dtype=np.int32))
         self.symbols = np.append(np.arange(SYMBOLS), list(map(shared_symbol, rarer))).astype(np.int32)
         once = np.zeros(SYMBOLS)
         once[1 : ENDINGS + 1] = -np.log(totals + 1)
         self.shares = once[self.symbols]
         self.shares[SYMBOLS:] += np.log(counts)
-        self.unknown: list[bytes] = []
 
-    def __missing__(self, word: bytes) -> int:
-        self.unknown.append(word)
-        return shared_symbol(word)
 
+# Scores have a row for each choice and a column for each position, so that sums over the choices are fast.
+def softmax(scores: np.ndarray) -> np.ndarray:
+    scores -= scores.max(axis=0)
+    np.exp(scores, out=scores)
+    scores /= scores.sum(axis=0)
+    return scores
+
+
+def log_chance(scores: np.ndarray, choice: int | np.ndarray) -> np.ndarray:
+    """The log of the softmax at one choice for each position."""
+    scores -= scores.max(axis=0)
+    chosen = scores[choice, np.arange(scores.shape[1])]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 
-def log_softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits
+
+def sums_by_symbol(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols that occur, and for each the sum of its rows."""
+    symbols = symbols.astype(np.int16)  # short numbers are sorted faster
+    order = np.argsort(symbols, kind="stable")
+    symbols = symbols[order]
+    first = np.flatnonzero(np.append(True, symbols[1:] != symbols[:-1]))
+    # Two neighbouring columns are added up as one complex number, in half the time.
+    pairs = rows.take(order, axis=0).view(np.complex64)
+    return symbols[first], np.add.reduceat(pairs, first, axis=0).view(np.float32)
 
 
 def runs_by_group(symbols: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
@@ -149,9 +171,9 @@ class Network:
         self.squares = {name: np.full(s, 1e-6, np.float32) for name, s in SHAPES.items()}
 
     def hidden(self, row: np.ndarray, at: np.ndarray) -> np.ndarray:
-        total = self.inputs[0][row[at + OFFSETS[0]]]
+        total = self.inputs[0].take(row[at + OFFSETS[0]], axis=0)
         for table, offset in zip(self.inputs[1:], OFFSETS[1:]):
-            total += table[row[at + offset]]
+            total += table.take(row[at + offset], axis=0)
         total += self.inner
         return np.tanh(total, out=total)
 
@@ -162,16 +184,15 @@ class Network:
             some = at[i : i + 4096]
             order, runs = runs_by_group(row[some])
             some = some[order]
-            hidden, own = self.hidden(row, some), row[some] % GROUP_SYMBOLS
-            chances = np.empty(len(some), np.float32)
-            groups = log_softmax(hidden @ self.groups + self.groups_base)
+            hidden, own = self.hidden(row, some), row[some]
+            chances = log_chance(self.groups.T @ hidden.T + self.groups_base[:, None], own // GROUP_SYMBOLS)
             for g, a, b in runs:
-                within = log_softmax(hidden[a:b] @ self.symbols[g] + self.symbols_base[g])
-                chances[a:b] = groups[a:b, g] + within[np.arange(b - a), own[a:b]]
+                within = self.symbols[g].T @ hidden[a:b].T + self.symbols_base[g][:, None]
+                chances[a:b] += log_chance(within, own[a:b] % GROUP_SYMBOLS)
             out[i + order] = chances
         return out
 
-    def descend(self, name: str, part: int | slice, slope: np.ndarray, rate: float) -> None:
+    def descend(self, name: str, part: int | slice | tuple, slope: np.ndarray, rate: float) -> None:
         """One step of adaptive gradient descent on a part of the weights ``name``."""
         square = self.squares[name]
         square[part] += slope**2
@@ -183,62 +204,55 @@ class Network:
         at = at[order]
         hidden, own = self.hidden(row, at), row[at]
         # The slopes of the log chances: the chances, less one for what is actually there.
-        miss = np.exp(log_softmax(hidden @ self.groups + self.groups_base))
-        miss[np.arange(len(at)), own // GROUP_SYMBOLS] -= 1
+        miss = softmax(self.groups.T @ hidden.T + self.groups_base[:, None])
+        miss[own // GROUP_SYMBOLS, np.arange(len(at))] -= 1
         miss /= len(at)
-        back = miss @ self.groups.T
+        back = miss.T @ self.groups.T
         for g, a, b in runs:
-            here = np.exp(log_softmax(hidden[a:b] @ self.symbols[g] + self.symbols_base[g]))
-            here[np.arange(b - a), own[a:b] % GROUP_SYMBOLS] -= 1
+            here = softmax(self.symbols[g].T @ hidden[a:b].T + self.symbols_base[g][:, None])
+            here[own[a:b] % GROUP_SYMBOLS, np.arange(b - a)] -= 1
             here /= len(at)
-            back[a:b] += here @ self.symbols[g].T
-            self.descend("symbols", g, hidden[a:b].T @ here, rate)
-            self.descend("symbols_base", g, here.sum(axis=0), rate)
+            back[a:b] += here.T @ self.symbols[g].T
+            self.descend("symbols", g, (here @ hidden[a:b]).T, rate)
+            self.descend("symbols_base", g, here.sum(axis=1), rate)
         back *= 1 - hidden**2
         everything = slice(None)
-        self.descend("groups", everything, hidden.T @ miss, rate)
-        self.descend("groups_base", everything, miss.sum(axis=0), rate)
+        self.descend("groups", everything, (miss @ hidden).T, rate)
+        self.descend("groups_base", everything, miss.sum(axis=1), rate)
         self.descend("inner", everything, back.sum(axis=0), rate)
-        for table, square, offset in zip(self.inputs, self.squares["inputs"], OFFSETS):
-            seen = row[at + offset].astype(np.int16)
-            order = np.argsort(seen, kind="stable")
-            seen = seen[order]
-            first = np.flatnonzero(np.append(True, seen[1:] != seen[:-1]))
-            symbols = seen[first]
-            slope = np.add.reduceat(back[order], first, axis=0)
-            square[symbols] += slope**2
-            table[symbols] -= rate * slope / np.sqrt(square[symbols])
-
-
-def text_slices(column: pa.Array) -> Iterator[list[str]]:
-    """The texts of a batch in runs of about ``SLICE_WORDS`` words; null counts as empty."""
-    run, size = [], 0
-    for text in column:
-        run.append(text.as_py() or "")
-        size += len(run[-1])
-        if size > 6 * SLICE_WORDS:
-            yield run
-            run, size = [], 0
-    if run:
-        yield run
+        for i, offset in enumerate(OFFSETS):
+            symbols, slope = sums_by_symbol(row[at + offset], back)
+            self.descend("inputs", (i, symbols), slope, rate)
+
+
+def text_slices(column: pa.Array, words: int = SLICE_WORDS) -> Iterator[pa.Array]:
+    """The texts of a batch in runs of about ``words`` words."""
+    start, size = 0, 0
+    for end, length in enumerate(pc.utf8_length(column).to_pylist(), 1):
+        size += length or 0
+        if size > 6 * words:
+            yield column.slice(start, end - start)
+            start, size = end, 0
+    if start < len(column):
+        yield column.slice(start)
+
+
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of the texts, and how many there are before each text and in all; null counts as empty."""
+    lists = pc.ascii_split_whitespace(texts.fill_null(""))
+    words = lists.flatten().cast(pa.binary())
+    # Blanks at the ends of a text leave empty words there.
+    filled = pc.greater(pc.binary_length(words), 0)
+    before = np.append(0, np.cumsum(filled.to_numpy(zero_copy_only=False)))
+    offsets = lists.offsets.to_numpy()
+    return words.filter(filled), before[offsets - offsets[0]]
 
 
 def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seen: Counter = Counter()
-
-    def flush() -> pa.RecordBatch:
-        out = pa.RecordBatch.from_arrays(
-            [pa.array(seen.keys(), pa.binary()), pa.array(seen.values(), pa.int64())], names=["word", "n"]
-        )
-        seen.clear()
-        return out
-
     for batch in batches:
-        for text in batch.column(0):
-            seen.update(text.as_py().encode().split())
-            if len(seen) > COUNTED_WORDS:
-                yield flush()
-    yield flush()
+        for texts in text_slices(batch.column(0), LOOKUP_WORDS):
+            counts = split_words(texts)[0].value_counts()
+            yield pa.RecordBatch.from_arrays(counts.flatten(), names=["word", "n"])
 
 
 def count_shares(counts: DataFrame, words: dict[bytes, int]) -> tuple[np.ndarray, bytes, np.ndarray, DataFrame]:
@@ -285,7 +299,7 @@ def train(docs: DataFrame, text_col: str = "text") -> Model:
             rng, learned = np.random.default_rng(0), 0
             for batch in batches:
                 for run in text_slices(batch.column(0)):
-                    row, _ = alphabet.line_up(run)
+                    row, _, _ = alphabet.line_up(run)
                     masked = rng.permutation(np.flatnonzero(row))
                     for i in range(0, len(masked), STEP):
                         network.learn(row, masked[i : i + STEP])
@@ -320,15 +334,14 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
         network = Network(shared.value[0])
         for batch in batches:
             done = 0
-            for texts in text_slices(batch.column(2)):
-                lexicon.unknown.clear()
-                codes, starts = lexicon.line_up(texts)
+            for texts in text_slices(batch.column(2), LOOKUP_WORDS):
+                codes, starts, words = lexicon.line_up(texts)
                 row = lexicon.symbols[codes]
                 sums = np.zeros(len(row) + 1)
                 at = np.flatnonzero(row)
                 sums[at + 1] = network.log_chances(row, at) + lexicon.shares[codes[at]]
                 sums = np.cumsum(sums)
-                unknown_at = np.flatnonzero((codes > 0) & (codes <= ENDINGS))
+                unknown = codes[at] <= ENDINGS
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(done, len(texts)),
@@ -336,7 +349,7 @@ def score(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str =
                         pa.array(np.diff(starts) - REACH),
                         pa.array(np.diff(sums[starts])),
                         pa.ListArray.from_arrays(
-                            pa.array(np.searchsorted(unknown_at, starts), pa.int32()), pa.array(lexicon.unknown, pa.binary())
+                            pa.array(np.searchsorted(at[unknown], starts), pa.int32()), words.filter(pa.array(unknown))
                         ),
                     ],
                     names=["place", "doc_id", "n_words", "log_likelihood", "unknown"],

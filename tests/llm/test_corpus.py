@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from odd_rows import no_documents, odd_documents
 from pyspark.sql import functions as F
@@ -196,6 +197,23 @@ def test_every_word_is_learned_from_once(spark, monkeypatch, tmp_path):
         assert sum(map(int, file)) == sum(len((r.text or "").encode().split()) for r in docs.collect())
 
 
+def test_words_are_numbered_by_their_endings_together(monkeypatch):
+    looked_up = []
+
+    def symbol(word, find=pseudo_likelihood.shared_symbol):
+        looked_up.append(word)
+        return find(word)
+
+    monkeypatch.setattr(pseudo_likelihood, "shared_symbol", symbol)
+    words = [b"the", b"a", *(b"%dxy" % i for i in range(1000))]
+    texts = pa.array(["skipped", None, "  the a\x0b", "", b" ".join(words[2:]).decode()]).slice(1)
+    row, starts, found = pseudo_likelihood.Alphabet([b"the"]).line_up(texts)
+    assert found.to_pylist() == words
+    assert sorted(set(looked_up)) == [b"a", b"he", b"xy"] and len(looked_up) == 3
+    assert starts.tolist() == [3, 6, 11, 14, 1017]
+    assert row[row > 0].tolist() == [pseudo_likelihood.ENDINGS + 1, *(pseudo_likelihood.shared_symbol(w) for w in words[1:])]
+
+
 @pytest.mark.parametrize("known", [pseudo_likelihood.KNOWN_WORDS, 500, 0])
 def test_rare_words_are_scored_as_words(spark, monkeypatch, known):
     monkeypatch.setattr(pseudo_likelihood, "KNOWN_WORDS", known)
