@@ -20,7 +20,7 @@ import uuid
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,10 @@ LOOSE_BLANK = re.compile(rf" (?:[{BLANK}]|\Z)")
 MIN_SHARE = 2e-6
 LONGEST_WORD = 48
 COUNTED_WORDS = 400_000
-CACHED_PIECES = 600_000
+CACHED_PIECES = 200_000
+CACHED_WORDS = 400_000
+SHORT_PIECE = 40
+NO_MERGE = 1 << 62
 SLICE_CHARS = 2_000_000
 
 
@@ -74,7 +77,7 @@ class Vocabulary:
     def __init__(self, content: str):
         file = json.loads(content)
         ids, letters = file["model"]["vocab"], byte_letters()
-        self.token_bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
+        token_bytes = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
         self.byte_ids = [0] * 256
         self.pieces = PieceIds(self)
         for letter, byte in letters.items():
@@ -85,12 +88,35 @@ class Vocabulary:
             a, b = merge.split(" ") if isinstance(merge, str) else merge
             self.merges[ids[a] << 20 | ids[b]] = rank << 20 | ids[a + b]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.token_bytes |= {i: token.encode() for token, i in self.special.items()}
+        token_bytes |= {i: token.encode() for token, i in self.special.items()}
+        # The bytes of all tokens in one row, and where each token's begin and how many there are.
+        self.sizes = np.zeros(max(token_bytes) + 1, np.int32)
+        for i, token in token_bytes.items():
+            self.sizes[i] = len(token)
+        self.starts = np.cumsum(self.sizes, dtype=np.int32) - self.sizes
+        self.letters = np.frombuffer(b"".join(token_bytes[i] for i in sorted(token_bytes)), np.uint8)
         self.special_split = re.compile(f"({'|'.join(map(re.escape, self.special))})") if self.special else None
 
     def merge(self, piece: str) -> list[int]:
         """The ids of one piece: the pair of lowest rank merges first, the leftmost among equals."""
         symbols = [self.byte_ids[b] for b in piece.encode()]
+        return self.merge_short(symbols) if len(symbols) <= SHORT_PIECE else self.merge_long(symbols)
+
+    def merge_short(self, symbols: list[int]) -> list[int]:
+        """Looks through all pairs for each merge, which is faster than a heap as long as they are few."""
+        find = self.merges.get
+        pairs = [find(a << 20 | b, NO_MERGE) for a, b in pairwise(symbols)]
+        while pairs and (merge := min(pairs)) != NO_MERGE:
+            i = pairs.index(merge)
+            del pairs[i], symbols[i]
+            symbols[i] = merged = merge & 0xFFFFF
+            if i:
+                pairs[i - 1] = find(symbols[i - 1] << 20 | merged, NO_MERGE)
+            if i < len(pairs):
+                pairs[i] = find(merged << 20 | symbols[i + 1], NO_MERGE)
+        return symbols
+
+    def merge_long(self, symbols: list[int]) -> list[int]:
         size, find = len(symbols), self.merges.get
         # A heap entry is the merge and, in the low 32 bits, the position of its left symbol.
         heap = []
@@ -121,8 +147,11 @@ class Vocabulary:
         """The ids of a text without special tokens, as bytes of 32-bit numbers."""
         return b"".join(map(self.pieces.__getitem__, PIECES.findall(text)))
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
+    def decode(self, ids: Sequence[int]) -> str:
+        ids = np.asarray(ids, np.int32)
+        sizes = self.sizes[ids]
+        shifts = np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes)
+        return self.letters[shifts + np.arange(len(shifts))].tobytes().decode("utf-8", "replace")
 
 
 class Lexicon:
@@ -241,29 +270,31 @@ def build_lexicon(docs: DataFrame, vocabulary_file: str, text_col: str = "text")
 
 
 class Encoder:
-    """Encodes texts to 32-bit ids in bytes; remembers the words of the lexicon that it has met."""
+    """Encodes texts to 32-bit ids in bytes; remembers the words that it has met."""
 
     def __init__(self, merger: Vocabulary, lexicon: Lexicon):
         self.merger, self.lexicon = merger, lexicon
-        self.frequent: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
     def word_ids(self, words: set[str]) -> dict[str, bytes]:
-        """The ids of words: from the lexicon, or by merging those that it lacks."""
-        new = list(words - self.frequent.keys())
-        rare = {}
+        """The ids of at least these words: from the lexicon, or by merging those that it lacks."""
+        new = words - self.known.keys()
+        if len(self.known) + len(new) > CACHED_WORDS:
+            self.known, new = {}, words
+        new = list(new)
         for word, place in zip(new, self.lexicon.find([w.encode() for w in new]).tolist()):
             if place >= 0:
-                self.frequent[word] = self.lexicon.word_ids(place).astype(np.int32).tobytes()
+                self.known[word] = self.lexicon.word_ids(place).astype(np.int32).tobytes()
             else:
-                rare[word] = self.merger.encode(f" {word}")
-        return self.frequent | rare
+                self.known[word] = self.merger.encode(f" {word}")
+        return self.known
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. Words are looked up one by one unless blanks follow each other
         somewhere in the text, or it holds special tokens; then it is cut as a whole."""
         plain, special = self.merger.encode, self.merger.special_split
         split = [None if LOOSE_BLANK.search(t) or (special and special.search(t)) else t.split(" ") for t in texts]
-        known = self.word_ids({w for words in split if words for w in words[1:]})
+        known = self.word_ids(set().union(*(words[1:] for words in split if words)))
         out = []
         for text, words in zip(texts, split):
             if words:
@@ -312,7 +343,7 @@ def encode(
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
                 columns = {"doc_id": batch.column(0).slice(done, len(texts)), "ids": pa.ListArray.from_arrays(offsets, values)}
                 if decoded:
-                    columns["text"] = pa.array([words.merger.decode(array("i", x)) for x in ids], pa.string())
+                    columns["text"] = pa.array([words.merger.decode(np.frombuffer(x, np.int32)) for x in ids], pa.string())
                 yield pa.RecordBatch.from_pydict(columns)
                 done += len(texts)
 

@@ -71,6 +71,31 @@ def test_random_texts_encode_like_the_library():
         assert np.frombuffer(ids, np.int32).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_words_are_looked_up_once(monkeypatch):
+    merger = bpe_transducer.Vocabulary(open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8").read())
+    entries = {b"the": np.frombuffer(merger.encode(" the"), np.int32).tolist()}
+    looked_up = []
+
+    class Watched(bpe_transducer.Lexicon):
+        def find(self, words):
+            looked_up.extend(words)
+            return super().find(words)
+
+    encoder = bpe_transducer.Encoder(merger, Watched(bpe_transducer.compile_lexicon(entries)))
+    texts = ["all the rarest wordlings", "of the rarest wordlings"]
+    first = encoder.encode(texts)
+    assert encoder.encode(texts) == first and sorted(looked_up) == [b"rarest", b"the", b"wordlings"]
+    monkeypatch.setattr(bpe_transducer, "CACHED_WORDS", 2)
+    assert [encoder.encode([t])[0] for t in texts] == first
+
+
+def test_short_and_long_pieces_merge_alike():
+    merger = bpe_transducer.Vocabulary(open(vocabulary_file("byte_bpe_50k.json"), encoding="utf-8").read())
+    for text in [*random_texts(1000), "a" * 99, "thethe" * 20]:
+        symbols = [merger.byte_ids[b] for b in text.encode()]
+        assert merger.merge_short(symbols[:]) == merger.merge_long(symbols[:]), repr(text)
+
+
 @pytest.mark.parametrize("words", [[], [b"a"], [b"a", b"ab", b"b"], [b"walking", b"talking", b"walks", b"talks", b"walk"]])
 def test_lexicon_finds_its_words_and_no_others(words):
     entries = {w: list(w) for w in words}
